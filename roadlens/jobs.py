@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import analyses as A
+from roadlens.plans import approx as X
+from roadlens.plans import derived as D
+from roadlens.plans import quality as Q
+from roadlens.plans import summaries as S
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS
-from roadlens.sources import load_table
+from roadlens.sources import CrashTables, folder_sources, load_table
+from roadlens.sources.catalog import read_csv, read_parquet
 
 
 def _units(spark, folder):
@@ -100,3 +105,133 @@ def licensed_driver_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
     return A.speeding_charges(_charges(spark, folder))
+
+
+def _all(spark, folder) -> CrashTables:
+    return CrashTables.from_folder(spark, folder)
+
+
+# ------------------------------------------------------------ derived views
+
+
+def unit_damage_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return D.unit_damage_levels(_units(spark, folder))
+
+
+def unit_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return D.unit_casualties(_units(spark, folder))
+
+
+def car_units(spark: SparkSession, folder: str) -> DataFrame:
+    return D.car_units(_units(spark, folder))
+
+
+def leaving_scene_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return D.leaving_scene_charges(_charges(spark, folder))
+
+
+def charged_units(spark: SparkSession, folder: str) -> DataFrame:
+    return D.charged_units(_units(spark, folder), _charges(spark, folder))
+
+
+def crashes_without_property_damage(spark: SparkSession, folder: str) -> DataFrame:
+    return D.crashes_without_property_damage(_units(spark, folder), _damages(spark, folder))
+
+
+def unit_person_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return D.unit_person_wide(_units(spark, folder), _persons(spark, folder))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    frames = {}
+    for table, source in folder_sources(folder).items():
+        reader = read_parquet if source.format == "parquet" else read_csv
+        frames[table] = reader(spark, source)
+    return Q.validate_required_columns(spark, frames)
+
+
+def fill_missing_markers(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.fill_missing_markers(_units(spark, folder))
+
+
+def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.missing_value_profile(_all(spark, folder).by_name())
+
+
+def unit_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unit_key_conflicts(_units(spark, folder))
+
+
+def person_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.person_key_conflicts(_persons(spark, folder))
+
+
+def dedup_units(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dedup_units(_units(spark, folder))
+
+
+def dedup_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dedup_persons(_persons(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.exact_duplicate_rows(_all(spark, folder).by_name())
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.orphan_references(_all(spark, folder).by_name())
+
+
+def driver_role_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.driver_role_audit(_persons(spark, folder))
+
+
+# ------------------------------------------------------------ summaries
+
+
+def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _all(spark, folder)
+    return S.crash_summary(t.units, t.persons, t.charges, t.damages)
+
+
+def state_offence_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return S.state_offence_profile(_units(spark, folder), _charges(spark, folder))
+
+
+def make_casualty_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return S.make_casualty_ranking(_units(spark, folder))
+
+
+def top_make_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return S.top_make_per_state(_units(spark, folder))
+
+
+def male_fatality_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return S.male_fatality_distribution(_persons(spark, folder))
+
+
+def body_style_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return S.body_style_casualties(_units(spark, folder))
+
+
+def analysis_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    t = _all(spark, folder)
+    return S.analysis_headlines(t.units, t.persons, t.charges, t.damages)
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_distinct_crashes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_crashes_by_state(_units(spark, folder))
+
+
+def approx_top_driver_zips(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_top_driver_zips(_persons(spark, folder))
+
+
+def approx_model_year_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_model_year_quartiles(_units(spark, folder))

@@ -50,6 +50,48 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 }
 
 
+# Every column of the exports, in file order. Jobs work with whatever columns a
+# table has; these lists state the usual layout (and drive the reference SQL).
+EXPORT_COLUMNS: dict[str, list[str]] = {
+    UNITS: [
+        "CRASH_ID",
+        "UNIT_NBR",
+        "UNIT_DESC_ID",
+        "VIN",
+        "VEH_HNR_FL",
+        "VEH_LIC_STATE_ID",
+        "VEH_MOD_YEAR",
+        "VEH_COLOR_ID",
+        "VEH_MAKE_ID",
+        "VEH_BODY_STYL_ID",
+        "FIN_RESP_TYPE_ID",
+        "VEH_DMAG_SCL_1_ID",
+        "VEH_DMAG_SCL_2_ID",
+        "CONTRIB_FACTR_1_ID",
+        "TOT_INJRY_CNT",
+        "DEATH_CNT",
+    ],
+    PERSONS: [
+        "CRASH_ID",
+        "UNIT_NBR",
+        "PRSN_NBR",
+        "PRSN_TYPE_ID",
+        "PRSN_INJRY_SEV_ID",
+        "PRSN_AGE",
+        "PRSN_ETHNICITY_ID",
+        "PRSN_GNDR_ID",
+        "PRSN_AIRBAG_ID",
+        "PRSN_ALC_RSLT_ID",
+        "DEATH_CNT",
+        "DRVR_LIC_TYPE_ID",
+        "DRVR_LIC_STATE_ID",
+        "DRVR_ZIP",
+    ],
+    CHARGES: ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR"],
+    DAMAGES: ["CRASH_ID", "DAMAGED_PROPERTY"],
+}
+
+
 class MissingColumnError(ValueError):
     """A crash table lacks a column the analyses need."""
 
