@@ -14,9 +14,11 @@ from roadlens.plans import analyses as A
 from roadlens.plans import approx as X
 from roadlens.plans import derived as D
 from roadlens.plans import quality as Q
+from roadlens.plans import reports as R
 from roadlens.plans import summaries as S
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS
-from roadlens.sources import CrashTables, folder_sources, load_table
+from roadlens.schema import REQUIRED_COLUMNS
+from roadlens.sources import CrashTables, TableSource, folder_sources, load_table, sink_csv as write_csv, sink_parquet as write_parquet
 from roadlens.sources.catalog import read_csv, read_parquet
 
 
@@ -235,3 +237,46 @@ def approx_top_driver_zips(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_model_year_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_model_year_quartiles(_units(spark, folder))
+
+
+# ------------------------------------------------------------ sources and sinks
+
+
+def scan_crash_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The person table from Parquet, required columns as strings, every row kept."""
+    return _persons(spark, folder).select(*REQUIRED_COLUMNS[PERSONS])
+
+
+def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the charges table as headed text to a fresh folder and reads it back."""
+    source = folder_sources(folder)[CHARGES]
+    dest = R.new_run_folder(spark, "sink-csv")
+    write_csv(load_table(spark, folder, CHARGES), dest, inputs=[source.path])
+    return read_csv(spark, TableSource(dest, "csv"))
+
+
+def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the damages table as Parquet to a fresh folder and reads it back."""
+    source = folder_sources(folder)[DAMAGES]
+    dest = R.new_run_folder(spark, "sink-parquet")
+    write_parquet(load_table(spark, folder, DAMAGES), dest, inputs=[source.path])
+    return read_parquet(spark, TableSource(dest, "parquet"))
+
+
+# ------------------------------------------------------------ reports
+
+
+def report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten analyses over the folder's tables, each written as text to a fresh folder."""
+    run = R.new_run_folder(spark, "report-batch")
+    return R.report_batch(
+        spark, folder_sources(folder), R.scratch_destinations(f"{run}/out"), state=f"{run}/state"
+    )
+
+
+def report_single(spark: SparkSession, folder: str, choice: str = "all") -> DataFrame:
+    """The analyses a report choice selects (default all), written to a fresh folder."""
+    run = R.new_run_folder(spark, "report-single")
+    return R.report_single(
+        spark, choice, folder_sources(folder), R.scratch_destinations(f"{run}/out"), state=f"{run}/state"
+    )

@@ -2,6 +2,7 @@
 
 from roadlens.operators.dedup import (
     ascending_nulls_last,
+    clustered,
     first_per_key,
     first_per_key_all_columns,
     smallest_per_key,
@@ -24,6 +25,7 @@ from roadlens.operators.ranking import (
 __all__ = [
     "BROADCAST_ROW_LIMIT",
     "ascending_nulls_last",
+    "clustered",
     "first_per_key",
     "first_per_key_all_columns",
     "keys_of",

@@ -296,7 +296,7 @@ def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFr
     nothing is trimmed, and NULL is a style and an ethnicity like any other.
     """
     styles = smallest_per_key(units, UNIT_KEY, "VEH_BODY_STYL_ID")
-    people = smallest_per_key(persons, PERSON_KEY, "PRSN_ETHNICITY_ID")
+    people = smallest_per_key(persons, PERSON_KEY, "PRSN_ETHNICITY_ID", cluster=UNIT_KEY)
     counts = (
         people.join(styles, UNIT_KEY, "inner")
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
@@ -327,7 +327,7 @@ def alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
     the smallest ZIP; the vehicle must be a car on any of its rows.
     """
     drivers = persons.where(is_alcohol_positive() & is_normalised_driver())
-    kept = smallest_per_key(drivers, PERSON_KEY, "DRVR_ZIP")
+    kept = smallest_per_key(drivers, PERSON_KEY, "DRVR_ZIP", cluster=UNIT_KEY)
     cars = units.where(is_car()).select(*UNIT_KEY)
     return (
         matching(kept, cars, UNIT_KEY)

@@ -29,22 +29,26 @@ def state_folder(spark: SparkSession) -> str:
     Report markers, stream checkpoints and lineage cuts live under it, so it
     must be visible to every executor (a distributed filesystem on a cluster).
     """
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    return ensure_state_folder(spark)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def ensure_state_folder(spark: SparkSession, fallback: str | None = None) -> str:
     """The session's state folder, setting one only where none is configured.
 
-    A one-machine session with no setting gets ``fallback`` or a fresh
-    temporary folder; a configured setting is never replaced.
+    A configured setting is never replaced. Without one, a local-mode
+    session gets ``fallback`` or a fresh temporary folder; a cluster session
+    fails, since a machine-local folder is invisible to other executors.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
+        if fallback is None and not is_local(spark):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
         folder = fallback or tempfile.mkdtemp(prefix="roadlens-state-")
         spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
