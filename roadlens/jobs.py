@@ -242,6 +242,18 @@ def approx_model_year_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ sources and sinks
 
 
+SCAN_CRASH_PARQUET_SQL = "SELECT " + ", ".join(REQUIRED_COLUMNS[PERSONS]) + " FROM primary_person"
+SINK_CSV_SQL = (
+    "SELECT coalesce(CRASH_ID, 'NA') AS CRASH_ID, coalesce(UNIT_NBR, 'NA') AS UNIT_NBR, "
+    "coalesce(PRSN_NBR, 'NA') AS PRSN_NBR, coalesce(CHARGE, 'NA') AS CHARGE, "
+    "coalesce(CITATION_NBR, 'NA') AS CITATION_NBR FROM charges"
+)
+SINK_PARQUET_SQL = (
+    "SELECT coalesce(CRASH_ID, 'NA') AS CRASH_ID, coalesce(DAMAGED_PROPERTY, 'NA') AS DAMAGED_PROPERTY "
+    "FROM damages"
+)
+
+
 def scan_crash_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The person table from Parquet, required columns as strings, every row kept."""
     return _persons(spark, folder).select(*REQUIRED_COLUMNS[PERSONS])

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from roadlens.plans import analyses as _analyses
 from roadlens.plans.analyses import REPORT_ANALYSES, run_analysis
 from roadlens.session import state_folder
 from roadlens.sources import CrashTables, TableSource, check_destination, check_format, write_result
@@ -375,3 +376,10 @@ def scratch_destinations(base: str, names=REPORT_ANALYSES) -> dict[str, str]:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's state folder for one run's outputs."""
     return posixpath.join(state_folder(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Row counts the report gives for each analysis, in DuckDB over the table views.
+REPORT_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, (SELECT count(*) FROM ({getattr(_analyses, name.upper() + '_SQL')})) AS \"rows\""
+    for name in REPORT_ANALYSES
+)
