@@ -11,8 +11,10 @@ from roadlens.operators.matching import (
     BROADCAST_ROW_LIMIT,
     keys_of,
     matching,
+    matching_distinct,
     matching_top_values,
     not_matching,
+    not_matching_distinct,
 )
 from roadlens.operators.ranking import (
     rank_slice,
@@ -30,8 +32,10 @@ __all__ = [
     "first_per_key_all_columns",
     "keys_of",
     "matching",
+    "matching_distinct",
     "matching_top_values",
     "not_matching",
+    "not_matching_distinct",
     "rank_slice",
     "ranking_order",
     "smallest_per_key",

@@ -31,6 +31,30 @@ def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(keys_of(other, keys), list(keys), "left_anti")
 
 
+def matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Same rows as :func:`matching`, kept one row per key at the join.
+
+    Written as an inner join against ``other``'s distinct keys, which gives
+    the semi join's answer. The optimizer moves semi and anti joins beneath
+    an aggregate on their keys, so a de-duplicated side would reach the join
+    with all its raw rows again; on the crash id alone that hands a crash
+    holding millions of rows to one join task. Inner and outer joins are not
+    moved, so the de-duplication on both sides stays below the join.
+    """
+    return df.join(keys_of(other, keys), list(keys), "inner")
+
+
+def not_matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Same rows as :func:`not_matching`, kept one row per key at the join.
+
+    A left join against ``other``'s distinct keys, keeping rows without a
+    partner (a NULL key never has one); see :func:`matching_distinct`.
+    """
+    flag = "__has_partner"
+    partners = keys_of(other, keys).withColumn(flag, F.lit(True))
+    return df.join(partners, list(keys), "left").where(F.col(flag).isNull()).drop(flag)
+
+
 def matching_top_values(
     df: DataFrame, top: DataFrame, column: str, max_rows: int
 ) -> DataFrame:

@@ -20,8 +20,9 @@ named after the tables; the tests hold the DataFrame code to it.
 Scale notes. All joins are semi or anti joins on the unit or person key,
 which spread evenly (the bulk-report crash holds millions of unit numbers).
 The two questions keyed on the crash alone first reduce each side to one row
-per crash with map-side combining, so the bulk-report crash reaches the join
-as a single row. The only broadcasts are the two top-k lists, bounded by k.
+per crash with map-side combining, and join with inner or outer joins that the
+optimizer leaves above those reductions, so the bulk-report crash reaches the
+join as a single row. The only broadcasts are the two top-k lists, bounded by k.
 """
 
 from __future__ import annotations
@@ -48,8 +49,9 @@ from roadlens.functions import (
 from roadlens.operators import (
     first_per_key,
     matching,
+    matching_distinct,
     matching_top_values,
-    not_matching,
+    not_matching_distinct,
     rank_slice,
     smallest_per_key,
     top_k,
@@ -223,7 +225,7 @@ def top_state_male_only_crashes(units: DataFrame, persons: DataFrame, k: int = 1
     """
     states = units.where(is_known("VEH_LIC_STATE_ID")).select("CRASH_ID", "VEH_LIC_STATE_ID").distinct()
     counts = (
-        matching(states, male_only_crashes(persons), CRASH_KEY)
+        matching_distinct(states, male_only_crashes(persons), CRASH_KEY)
         .groupBy(F.col("VEH_LIC_STATE_ID").alias("state"))
         .agg(F.count(F.lit(1)).alias("total_accidents"))
     )
@@ -385,7 +387,7 @@ def severe_insured_crashes(units: DataFrame, damages: DataFrame, above: int = 4)
     per crash.
     """
     crashes = severe_insured_units(units, above).select("CRASH_ID").distinct()
-    return not_matching(crashes, damages, CRASH_KEY)
+    return not_matching_distinct(crashes, damages, CRASH_KEY)
 
 
 SEVERE_INSURED_CRASHES_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import damage_level, is_car, is_leaving_scene, whole_number
-from roadlens.operators import matching, not_matching
+from roadlens.operators import matching, not_matching_distinct
 from roadlens.plans.analyses import SQL_IS_CAR, SQL_LEVEL, SQL_NUMBER
 from roadlens.schema import CRASH_KEY, PERSON_KEY, UNIT_KEY
 
@@ -91,7 +91,7 @@ GROUP BY c.CRASH_ID, c.UNIT_NBR
 
 def crashes_without_property_damage(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Crashes of units with no damages row at all, whatever the row says."""
-    return not_matching(units.select("CRASH_ID").distinct(), damages, CRASH_KEY)
+    return not_matching_distinct(units.select("CRASH_ID").distinct(), damages, CRASH_KEY)
 
 
 CRASHES_WITHOUT_PROPERTY_DAMAGE_SQL = """
