@@ -34,6 +34,15 @@ def clustered(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
     return df.repartition(*cluster)
 
 
+def distinct_clustered(df: DataFrame, columns: Sequence[str], cluster: Sequence[str]) -> DataFrame:
+    """Distinct ``columns`` of ``df``, shuffled once on ``cluster`` (a prefix of them).
+
+    For near-unique keys such as the unit key, where combining rows before
+    the shuffle would do the work twice.
+    """
+    return clustered(df.select(*columns), cluster).distinct()
+
+
 def first_per_key(
     df: DataFrame,
     keys: Sequence[str],

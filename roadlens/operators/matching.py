@@ -22,13 +22,17 @@ def keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` occur in ``other``; NULL keys never match."""
-    return df.join(keys_of(other, keys), list(keys), "left_semi")
+    """Rows of ``df`` whose ``keys`` occur in ``other``; NULL keys never match.
+
+    For unit and person keys, which spread evenly. Repeated keys in ``other``
+    are harmless to a semi join, so they are not removed first.
+    """
+    return df.join(other.select(*keys), list(keys), "left_semi")
 
 
 def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` do not occur in ``other``."""
-    return df.join(keys_of(other, keys), list(keys), "left_anti")
+    return df.join(other.select(*keys), list(keys), "left_anti")
 
 
 def matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,6 +47,7 @@ from roadlens.functions import (
     whole_number,
 )
 from roadlens.operators import (
+    distinct_clustered,
     first_per_key,
     matching,
     matching_distinct,
@@ -412,7 +413,7 @@ WHERE {SQL_IS_CAR.format('VEH_BODY_STYL_ID')}
 
 def charged_vehicle_states(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Charged vehicles per plate state, all states (``NA`` and NULL included)."""
-    vehicles = units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct()
+    vehicles = distinct_clustered(units, [*UNIT_KEY, "VEH_LIC_STATE_ID"], UNIT_KEY)
     return (
         matching(vehicles, charges, UNIT_KEY)
         .groupBy("VEH_LIC_STATE_ID")
@@ -438,8 +439,7 @@ LIMIT 25
 def colour_counts(units: DataFrame) -> DataFrame:
     """Vehicles per colour, a unit key recorded with two colours counting for each."""
     return (
-        units.select(*UNIT_KEY, "VEH_COLOR_ID")
-        .distinct()
+        distinct_clustered(units, [*UNIT_KEY, "VEH_COLOR_ID"], UNIT_KEY)
         .groupBy("VEH_COLOR_ID")
         .agg(F.count(F.lit(1)).alias("total_use"))
     )
@@ -461,7 +461,8 @@ LIMIT 10
 
 def licensed_driver_keys(persons: DataFrame) -> DataFrame:
     """Person keys with a row that is a normalised driver holding some licence."""
-    return persons.where(is_normalised_driver() & is_licensed()).select(*PERSON_KEY).distinct()
+    drivers = persons.where(is_normalised_driver() & is_licensed())
+    return distinct_clustered(drivers, PERSON_KEY, UNIT_KEY)
 
 
 LICENSED_DRIVER_KEYS_SQL = f"""
