@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import analyses as A
 from roadlens.plans import approx as X
+from roadlens.plans import audits as U
 from roadlens.plans import derived as D
 from roadlens.plans import quality as Q
 from roadlens.plans import reports as R
@@ -239,6 +240,21 @@ def approx_model_year_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_model_year_quartiles(_units(spark, folder))
 
 
+# ------------------------------------------------------------ audits
+
+
+def charge_wording_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return U.charge_wording_profile(_charges(spark, folder))
+
+
+def plate_licence_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return U.plate_licence_state_mismatch(_units(spark, folder), _persons(spark, folder))
+
+
+def hit_and_run_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return U.hit_and_run_flag_audit(_units(spark, folder), _charges(spark, folder))
+
+
 # ------------------------------------------------------------ sources and sinks
 
 
