@@ -16,6 +16,7 @@ from roadlens.plans import audits as U
 from roadlens.plans import derived as D
 from roadlens.plans import quality as Q
 from roadlens.plans import reports as R
+from roadlens.plans import steps as T
 from roadlens.plans import summaries as S
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS
 from roadlens.schema import REQUIRED_COLUMNS
@@ -308,3 +309,114 @@ def report_single(spark: SparkSession, folder: str, choice: str = "all") -> Data
     return R.report_single(
         spark, choice, folder_sources(folder), R.scratch_destinations(f"{run}/out"), state=f"{run}/state"
     )
+
+
+# ------------------------------------------------------------ single steps
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return T.project_columns(_persons(spark, folder))
+
+
+def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    return T.derive_column(_persons(spark, folder))
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_equals(_persons(spark, folder))
+
+
+def filter_known(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_known(_units(spark, folder))
+
+
+def filter_range(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_range(_units(spark, folder))
+
+
+def filter_in(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_in(_units(spark, folder))
+
+
+def filter_not_in(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_not_in(_persons(spark, folder))
+
+
+def filter_and_or(spark: SparkSession, folder: str) -> DataFrame:
+    return T.filter_and_or(_units(spark, folder))
+
+
+def join_units_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return T.join_units_persons(_units(spark, folder), _persons(spark, folder))
+
+
+def match_on_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return T.match_on_unit(_units(spark, folder), _charges(spark, folder))
+
+
+def match_on_person(spark: SparkSession, folder: str) -> DataFrame:
+    return T.match_on_person(_persons(spark, folder), _charges(spark, folder))
+
+
+def match_on_crash(spark: SparkSession, folder: str) -> DataFrame:
+    return T.match_on_crash(_units(spark, folder), _persons(spark, folder))
+
+
+def match_top_values(spark: SparkSession, folder: str) -> DataFrame:
+    return T.match_top_values(_units(spark, folder), _charges(spark, folder))
+
+
+def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    return T.group_count(_units(spark, folder))
+
+
+def group_count_non_null(spark: SparkSession, folder: str) -> DataFrame:
+    return T.group_count_non_null(_persons(spark, folder))
+
+
+def group_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return T.group_count_distinct(_persons(spark, folder))
+
+
+def group_sum(spark: SparkSession, folder: str) -> DataFrame:
+    return A.casualty_totals(_units(spark, folder))
+
+
+def group_any(spark: SparkSession, folder: str) -> DataFrame:
+    return T.group_any(_persons(spark, folder))
+
+
+def group_having(spark: SparkSession, folder: str) -> DataFrame:
+    return T.group_having(_persons(spark, folder))
+
+
+def headline_count(spark: SparkSession, folder: str) -> DataFrame:
+    return T.headline_count(_persons(spark, folder))
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return T.distinct_rows(_units(spark, folder))
+
+
+def one_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    return T.one_row_per_key(_units(spark, folder))
+
+
+def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return T.sort_rows(_units(spark, folder), _persons(spark, folder))
+
+
+def text_upper(spark: SparkSession, folder: str) -> DataFrame:
+    return T.text_upper(_units(spark, folder))
+
+
+def text_trim(spark: SparkSession, folder: str) -> DataFrame:
+    return T.text_trim(_persons(spark, folder))
+
+
+def text_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return T.text_matches(_charges(spark, folder))
+
+
+def lenient_int(spark: SparkSession, folder: str) -> DataFrame:
+    return T.lenient_int(_persons(spark, folder))

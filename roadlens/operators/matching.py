@@ -1,5 +1,7 @@
 """Existence tests between tables: keep rows that do, or do not, have a partner.
 
+Every test returns the rows of the left side with its columns in their order.
+
 The analyses only ever ask whether a partner exists, so they are written as
 semi and anti joins. That never multiplies rows, whatever the other side holds
 for a key, and lets Spark drop repeated keys on the other side early.
@@ -27,12 +29,12 @@ def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     For unit and person keys, which spread evenly. Repeated keys in ``other``
     are harmless to a semi join, so they are not removed first.
     """
-    return df.join(other.select(*keys), list(keys), "left_semi")
+    return df.join(other.select(*keys), list(keys), "left_semi").select(*df.columns)
 
 
 def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` do not occur in ``other``."""
-    return df.join(other.select(*keys), list(keys), "left_anti")
+    return df.join(other.select(*keys), list(keys), "left_anti").select(*df.columns)
 
 
 def matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +47,7 @@ def matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     holding millions of rows to one join task. Inner and outer joins are not
     moved, so the de-duplication on both sides stays below the join.
     """
-    return df.join(keys_of(other, keys), list(keys), "inner")
+    return df.join(keys_of(other, keys), list(keys), "inner").select(*df.columns)
 
 
 def not_matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,7 +58,7 @@ def not_matching_distinct(df: DataFrame, other: DataFrame, keys: Sequence[str])
     """
     flag = "__has_partner"
     partners = keys_of(other, keys).withColumn(flag, F.lit(True))
-    return df.join(partners, list(keys), "left").where(F.col(flag).isNull()).drop(flag)
+    return df.join(partners, list(keys), "left").where(F.col(flag).isNull()).select(*df.columns)
 
 
 def matching_top_values(
@@ -72,4 +74,4 @@ def matching_top_values(
     values = top.select(column)
     if max_rows <= BROADCAST_ROW_LIMIT:
         values = F.broadcast(values)
-    return df.join(values, [column], "left_semi")
+    return df.join(values, [column], "left_semi").select(*df.columns)

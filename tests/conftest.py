@@ -1,27 +1,14 @@
-"""Shared fixtures: one local Spark session, the data folder, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and a scratch folder per test."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from decimal import Decimal
 
 import pytest
 
-from roadlens.schema import TABLES
 from roadlens.session import ensure_state_folder, local_session
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1 (no default on purpose)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_folder(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4)
@@ -34,47 +21,3 @@ def spark():
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="roadlens-test-")
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return int(v) if v == v.to_integral_value() else float(v)
-    if isinstance(v, float) and math.isfinite(v) and v == int(v):
-        return int(v)
-    return v
-
-
-def normalise_rows(rows) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in rows]
-
-
-def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
-def as_multiset(rows) -> list[tuple]:
-    return sorted(normalise_rows(rows), key=sort_key)
-
-
-def duckdb_rows(sql: str, tables: dict[str, str]) -> list[tuple]:
-    """Runs ``sql`` in DuckDB over Parquet files registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name, path in tables.items():
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def table_paths(folder: str) -> dict[str, str]:
-    return {t: os.path.join(folder, f"{t}.parquet") for t in TABLES}
-
-
-def spark_frames_to_parquet(spark_tables: dict, folder: str) -> dict[str, str]:
-    """Writes DataFrames as Parquet so DuckDB can read the same rows."""
-    paths = {}
-    for name, df in spark_tables.items():
-        path = os.path.join(folder, f"{name}.parquet")
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        paths[name] = os.path.join(path, "*.parquet")
-    return paths

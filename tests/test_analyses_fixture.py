@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import as_multiset, normalise_rows
+from helpers import as_multiset, normalise_rows
 from fixture_tables import EXPECTED, RANKED, write_fixture_csv
 
 from roadlens.plans import analyses as A

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import scale_folder
+from helpers import scale_folder
 
 from roadlens.plans import approx as X
 from roadlens.plans import quality as Q

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import normalise_rows, scale_folder
+from helpers import normalise_rows, scale_folder
 
 from roadlens.plans import analyses as A
 from roadlens.plans import quality as Q

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import scale_folder
+from helpers import scale_folder
 
 from roadlens import jobs
 from roadlens.plans import analyses as A

@@ -6,7 +6,7 @@ import glob
 import os
 
 import pytest
-from conftest import scale_folder
+from helpers import scale_folder
 
 from roadlens.plans import analyses as A
 from roadlens.plans import reports as R

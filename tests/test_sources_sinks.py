@@ -6,7 +6,7 @@ import glob
 import os
 
 import pytest
-from conftest import as_multiset, scale_folder
+from helpers import as_multiset, scale_folder
 
 from roadlens.functions import fill_missing
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS, MissingColumnError

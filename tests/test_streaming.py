@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import as_multiset
+from helpers import as_multiset
 
 from roadlens.plans import analyses as A
 from roadlens.plans import summaries as S
