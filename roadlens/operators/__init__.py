@@ -2,8 +2,6 @@
 
 from roadlens.operators.dedup import (
     ascending_nulls_last,
-    clustered,
-    distinct_clustered,
     first_per_key,
     first_per_key_all_columns,
     smallest_per_key,
@@ -28,8 +26,6 @@ from roadlens.operators.ranking import (
 __all__ = [
     "BROADCAST_ROW_LIMIT",
     "ascending_nulls_last",
-    "clustered",
-    "distinct_clustered",
     "first_per_key",
     "first_per_key_all_columns",
     "keys_of",

@@ -5,14 +5,12 @@ would make answers depend on file order and partitioning, so every de-dup here
 names the columns that decide which row wins. Each column sorts ascending with
 NULL last, which is also what ``min`` does for a single column.
 
-Scale: one hash shuffle of the rows on the key (or on a coarser ``cluster``
-such as the unit key for person keys), then the pick within each partition.
-The unit and person keys are nearly unique, so combining rows before the
-shuffle would cost a map-side sort or hash table and save almost nothing; the
-keys also spread evenly, since the bulk-report crash holds millions of unit
-numbers. Clustering on the unit key lets a following join on the unit key
-reuse the partitioning instead of shuffling again. Do not use these on a key
-that can hold a large share of the rows, such as the crash id alone.
+Scale: one hash shuffle on the key, with rows combined on the map side first:
+``min`` and ``distinct`` aggregate partially, and the window keeps only the
+best row per key in each map task (Spark's partial per-group limit) before the
+shuffle. On nearly unique keys that combining saves little, but it is what
+keeps a key, or a group of identical copies, holding a large share of all rows
+from reaching a single task: its rows collapse to one per map task.
 """
 
 from __future__ import annotations
@@ -29,63 +27,30 @@ def ascending_nulls_last(columns: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in columns]
 
 
-def clustered(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    """``df`` hash-partitioned on ``cluster`` (partition count left to the session)."""
-    return df.repartition(*cluster)
-
-
-def distinct_clustered(df: DataFrame, columns: Sequence[str], cluster: Sequence[str]) -> DataFrame:
-    """Distinct ``columns`` of ``df``, shuffled once on ``cluster`` (a prefix of them).
-
-    For near-unique keys such as the unit key, where combining rows before
-    the shuffle would do the work twice.
-    """
-    return clustered(df.select(*columns), cluster).distinct()
-
-
-def first_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    cluster: Sequence[str] | None = None,
-) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the first when ordered by ``order``, ascending, NULL last.
 
     Rows that tie on every ``order`` column are interchangeable only if they
     agree on the other columns too, so project to ``keys`` plus ``order``
-    first unless ``order`` covers every column. ``cluster``, a prefix of
-    ``keys``, sets the partitioning the result keeps.
+    first unless ``order`` covers every column.
     """
     window = Window.partitionBy(*keys).orderBy(*ascending_nulls_last(order))
-    return (
-        clustered(df, cluster or keys)
-        .withColumn(_RANK, F.row_number().over(window))
-        .where(F.col(_RANK) == 1)
-        .drop(_RANK)
-    )
+    return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-def first_per_key_all_columns(
-    df: DataFrame, keys: Sequence[str], cluster: Sequence[str] | None = None
-) -> DataFrame:
+def first_per_key_all_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: the first comparing every column in table order.
 
     The choice does not depend on row order or on how the input is split:
     the winning row is fully determined by the values.
     """
-    return first_per_key(df, keys, [c for c in df.columns], cluster)
+    return first_per_key(df, keys, [c for c in df.columns])
 
 
-def smallest_per_key(
-    df: DataFrame, keys: Sequence[str], value: str, cluster: Sequence[str] | None = None
-) -> DataFrame:
+def smallest_per_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``keys`` plus the smallest ``value`` among the key's rows (NULL only if all are).
 
     This is :func:`first_per_key` ordered by one column and projected to it,
-    written as a plain ``min`` after clustering on the key.
+    written as a ``min`` so rows combine before the shuffle.
     """
-    return (
-        clustered(df.select(*keys, value), cluster or keys)
-        .groupBy(*keys)
-        .agg(F.min(value).alias(value))
-    )
+    return df.groupBy(*keys).agg(F.min(value).alias(value))

@@ -47,7 +47,6 @@ from roadlens.functions import (
     whole_number,
 )
 from roadlens.operators import (
-    distinct_clustered,
     first_per_key,
     matching,
     matching_distinct,
@@ -299,7 +298,7 @@ def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFr
     nothing is trimmed, and NULL is a style and an ethnicity like any other.
     """
     styles = smallest_per_key(units, UNIT_KEY, "VEH_BODY_STYL_ID")
-    people = smallest_per_key(persons, PERSON_KEY, "PRSN_ETHNICITY_ID", cluster=UNIT_KEY)
+    people = smallest_per_key(persons, PERSON_KEY, "PRSN_ETHNICITY_ID")
     counts = (
         people.join(styles, UNIT_KEY, "inner")
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
@@ -330,7 +329,7 @@ def alcohol_zip_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
     the smallest ZIP; the vehicle must be a car on any of its rows.
     """
     drivers = persons.where(is_alcohol_positive() & is_normalised_driver())
-    kept = smallest_per_key(drivers, PERSON_KEY, "DRVR_ZIP", cluster=UNIT_KEY)
+    kept = smallest_per_key(drivers, PERSON_KEY, "DRVR_ZIP")
     cars = units.where(is_car()).select(*UNIT_KEY)
     return (
         matching(kept, cars, UNIT_KEY)
@@ -413,7 +412,7 @@ WHERE {SQL_IS_CAR.format('VEH_BODY_STYL_ID')}
 
 def charged_vehicle_states(units: DataFrame, charges: DataFrame) -> DataFrame:
     """Charged vehicles per plate state, all states (``NA`` and NULL included)."""
-    vehicles = distinct_clustered(units, [*UNIT_KEY, "VEH_LIC_STATE_ID"], UNIT_KEY)
+    vehicles = units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct()
     return (
         matching(vehicles, charges, UNIT_KEY)
         .groupBy("VEH_LIC_STATE_ID")
@@ -439,7 +438,7 @@ LIMIT 25
 def colour_counts(units: DataFrame) -> DataFrame:
     """Vehicles per colour, a unit key recorded with two colours counting for each."""
     return (
-        distinct_clustered(units, [*UNIT_KEY, "VEH_COLOR_ID"], UNIT_KEY)
+        units.select(*UNIT_KEY, "VEH_COLOR_ID").distinct()
         .groupBy("VEH_COLOR_ID")
         .agg(F.count(F.lit(1)).alias("total_use"))
     )
@@ -462,7 +461,7 @@ LIMIT 10
 def licensed_driver_keys(persons: DataFrame) -> DataFrame:
     """Person keys with a row that is a normalised driver holding some licence."""
     drivers = persons.where(is_normalised_driver() & is_licensed())
-    return distinct_clustered(drivers, PERSON_KEY, UNIT_KEY)
+    return drivers.select(*PERSON_KEY).distinct()
 
 
 LICENSED_DRIVER_KEYS_SQL = f"""

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import is_known, is_leaving_scene, is_normalised_driver
-from roadlens.operators import distinct_clustered
 from roadlens.schema import PERSON_KEY, UNIT_KEY
 
 # Runs of whitespace, non-breaking spaces included, inside a charge text.
@@ -59,12 +58,12 @@ def plate_licence_state_mismatch(units: DataFrame, persons: DataFrame) -> DataFr
     ``NA``) and are compared exactly. A person key counts once per pair, and
     a vehicle recorded with two plate states pairs with each.
     """
-    drivers = distinct_clustered(
-        persons.where(is_normalised_driver() & is_known("DRVR_LIC_STATE_ID")),
-        [*PERSON_KEY, "DRVR_LIC_STATE_ID"],
-        UNIT_KEY,
+    drivers = (
+        persons.where(is_normalised_driver() & is_known("DRVR_LIC_STATE_ID"))
+        .select(*PERSON_KEY, "DRVR_LIC_STATE_ID")
+        .distinct()
     )
-    plates = distinct_clustered(units.where(is_known("VEH_LIC_STATE_ID")), [*UNIT_KEY, "VEH_LIC_STATE_ID"], UNIT_KEY)
+    plates = units.where(is_known("VEH_LIC_STATE_ID")).select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct()
     return (
         drivers.join(plates, UNIT_KEY, "inner")
         .where(F.col("DRVR_LIC_STATE_ID") != F.col("VEH_LIC_STATE_ID"))
@@ -91,7 +90,7 @@ def hit_and_run_flag_audit(units: DataFrame, charges: DataFrame) -> DataFrame:
     A vehicle is a distinct (unit key, flag) of units; the flag is taken as
     stored, NULL included.
     """
-    flagged = distinct_clustered(units, [*UNIT_KEY, "VEH_HNR_FL"], UNIT_KEY)
+    flagged = units.select(*UNIT_KEY, "VEH_HNR_FL").distinct()
     left_scene = charges.where(is_leaving_scene()).select(*UNIT_KEY).distinct().withColumn("__left", F.lit(True))
     return (
         flagged.join(left_scene, UNIT_KEY, "left")

@@ -24,7 +24,6 @@ from roadlens.functions import (
     whole_number,
 )
 from roadlens.operators import (
-    distinct_clustered,
     first_per_key,
     matching,
     matching_distinct,
@@ -168,7 +167,7 @@ WHERE VEH_LIC_STATE_ID <> 'NA' AND CRASH_ID IN (SELECT CRASH_ID FROM ({A.MALE_ON
 
 def match_top_values(units: DataFrame, charges: DataFrame, k: int = 25) -> DataFrame:
     """Distinct (unit key, plate state) of vehicles whose state is among the top offence states."""
-    vehicles = distinct_clustered(units, [*UNIT_KEY, "VEH_LIC_STATE_ID"], UNIT_KEY)
+    vehicles = units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct()
     return matching_top_values(vehicles, A.top_offence_states(units, charges, k), "VEH_LIC_STATE_ID", k)
 
 
@@ -246,7 +245,7 @@ HEADLINE_COUNT_SQL = f"SELECT count(*) AS headline FROM ({A.MALE_FATALITY_CRASHE
 
 def distinct_rows(units: DataFrame) -> DataFrame:
     """Distinct (unit key, colour) of all vehicle rows."""
-    return distinct_clustered(units, [*UNIT_KEY, "VEH_COLOR_ID"], UNIT_KEY)
+    return units.select(*UNIT_KEY, "VEH_COLOR_ID").distinct()
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_COLOR_ID FROM units"
