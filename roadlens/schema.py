@@ -51,7 +51,7 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 
 
 # Every column of the exports, in file order. Jobs work with whatever columns a
-# table has; these lists state the usual layout (and drive the reference SQL).
+# table has; these lists state the usual layout (and drive the DuckDB statements).
 EXPORT_COLUMNS: dict[str, list[str]] = {
     UNITS: [
         "CRASH_ID",
