@@ -20,7 +20,9 @@ from roadlens.plans import steps as T
 from roadlens.plans import summaries as S
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS
 from roadlens.schema import REQUIRED_COLUMNS
-from roadlens.sources import CrashTables, TableSource, folder_sources, load_table, sink_csv as write_csv, sink_parquet as write_parquet
+from roadlens.sources import CrashTables, TableSource, folder_sources, load_table, store_table
+from roadlens.sources import sink_csv as write_csv
+from roadlens.sources import sink_parquet as write_parquet
 from roadlens.sources.catalog import read_csv, read_parquet
 
 
@@ -142,8 +144,15 @@ def crashes_without_property_damage(spark: SparkSession, folder: str) -> DataFra
     return D.crashes_without_property_damage(_units(spark, folder), _damages(spark, folder))
 
 
+def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder of this run and reads it back."""
+    inputs = [s.path for s in folder_sources(folder).values()]
+    return spark.read.parquet(store_table(df, R.new_run_folder(spark, name), inputs))
+
+
 def unit_person_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return D.unit_person_wide(_units(spark, folder), _persons(spark, folder))
+    """The wide person-vehicle table, stored as Parquet."""
+    return _stored(spark, folder, "unit-person-wide", D.unit_person_wide(_units(spark, folder), _persons(spark, folder)))
 
 
 # ------------------------------------------------------------ data quality
@@ -174,11 +183,13 @@ def person_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_units(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.dedup_units(_units(spark, folder))
+    """The clean units table, stored as Parquet."""
+    return _stored(spark, folder, "clean-units", Q.dedup_units(_units(spark, folder)))
 
 
 def dedup_persons(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.dedup_persons(_persons(spark, folder))
+    """The clean person table, stored as Parquet."""
+    return _stored(spark, folder, "clean-persons", Q.dedup_persons(_persons(spark, folder)))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,8 +208,9 @@ def driver_role_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-crash fact table, stored as Parquet."""
     t = _all(spark, folder)
-    return S.crash_summary(t.units, t.persons, t.charges, t.damages)
+    return _stored(spark, folder, "crash-summary", S.crash_summary(t.units, t.persons, t.charges, t.damages))
 
 
 def state_offence_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from roadlens.sources.sinks import (
     check_destination,
     sink_csv,
     sink_parquet,
+    store_table,
     write_result,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "read_table",
     "sink_csv",
     "sink_parquet",
+    "store_table",
     "write_result",
 ]
