@@ -1,6 +1,6 @@
 """Run the crash report from the command line.
 
-    spark-submit --py-files roadlens.zip -m roadlens all \\
+    spark-submit --py-files roadlens.zip roadlens/__main__.py all \\
         --input /data/crash --input-format csv --output /reports/2027-01 --state /shared/report-state
 
 The choice is a number 1 to 10 (one analysis, in report order) or ``all``.
