@@ -29,6 +29,7 @@ from roadlens.operators import (
     matching_distinct,
     matching_top_values,
     ranking_order,
+    smallest_per_key,
 )
 from roadlens.plans import analyses as A
 from roadlens.plans.analyses import SQL_LEVEL, SQL_LICENSED, SQL_NUMBER
@@ -112,18 +113,22 @@ FILTER_AND_OR_SQL = (
 
 
 def join_units_persons(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every person row paired with every vehicle row of its unit key.
+    """Every person row paired with the kept vehicle row of its unit key.
 
-    A one-to-many join; a unit key recorded twice pairs each person twice.
+    A one-to-many join: the vehicle side is cut to one row per unit key first
+    (the smallest body style, NULL last), so repeated or conflicting vehicle
+    rows never multiply the persons. Persons without a vehicle row drop out.
     """
-    u = units.select(*UNIT_KEY, "VEH_BODY_STYL_ID")
+    u = smallest_per_key(units, UNIT_KEY, "VEH_BODY_STYL_ID")
     p = persons.select(*PERSON_KEY, "PRSN_ETHNICITY_ID")
-    return p.join(u, UNIT_KEY, "inner")
+    return p.join(u, UNIT_KEY, "inner").select(*PERSON_KEY, "PRSN_ETHNICITY_ID", "VEH_BODY_STYL_ID")
 
 
 JOIN_UNITS_PERSONS_SQL = """
 SELECT p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR, p.PRSN_ETHNICITY_ID, u.VEH_BODY_STYL_ID
-FROM primary_person p JOIN units u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+FROM primary_person p
+JOIN (SELECT CRASH_ID, UNIT_NBR, min(VEH_BODY_STYL_ID) AS VEH_BODY_STYL_ID FROM units GROUP BY 1, 2) u
+  ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
 """
 
 
