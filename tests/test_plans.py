@@ -85,3 +85,16 @@ def test_crash_keyed_semi_join_keeps_distinct_states(spark):
     below = optimized[join_at:]
     assert re.search(r"Aggregate \[CRASH_ID#\d+, VEH_LIC_STATE_ID#\d+\]", below)
     assert re.search(r"Aggregate \[CRASH_ID#\d+\]", below)
+
+
+def test_key_dedups_combine_before_the_shuffle(spark):
+    folder = scale_folder("sf0.001")
+    units, persons = jobs._units(spark, folder), jobs._persons(spark, folder)
+    # First row per unit key: a partial per-group limit runs before the exchange.
+    ranked = _plan(A.makes_by_casualty_rank(units))
+    partial = ranked.find("WindowGroupLimit")
+    assert partial != -1 and "Partial" in ranked
+    # Smallest value per key: a partial min runs before the exchange.
+    assert "partial_min" in _plan(A.top_ethnicity_per_body_style(units, persons))
+    # Distinct keys: a partial aggregate runs before the exchange.
+    assert _plan(A.top_vehicle_colours(units)).count("HashAggregate") >= 2
