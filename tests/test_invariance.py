@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import normalise_rows, scale_folder
 
 from roadlens.plans import analyses as A
@@ -45,3 +46,18 @@ def test_clean_units_do_not_depend_on_split(tables):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
     keys = [(r.CRASH_ID, r.UNIT_NBR) for r in a]
     assert len(keys) == len(set(keys))
+
+
+def _with_hot_copies(t: CrashTables, copies: int) -> CrashTables:
+    """One row of each table repeated ``copies`` times (a third or more of all rows)."""
+
+    def heavy(df):
+        hot = df.limit(1).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
+        return df.unionByName(hot)
+
+    return CrashTables(*[heavy(df) for df in t.by_name().values()])
+
+
+@pytest.mark.parametrize("name", A.REPORT_ANALYSES)
+def test_a_hot_group_of_copies_changes_nothing(tables, name):
+    assert _answer(name, _with_hot_copies(tables, 3000)) == _answer(name, tables)
