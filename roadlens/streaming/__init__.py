@@ -7,7 +7,7 @@ from roadlens.streaming.live import (
     start_male_fatality_crashes,
     start_vehicle_colour_counts,
 )
-from roadlens.streaming.sources import read_stream, table_schema
+from roadlens.streaming.sources import read_stream, state_partitions, table_schema
 
 __all__ = [
     "read_loaded",
@@ -19,5 +19,6 @@ __all__ = [
     "start_male_fatality_crashes",
     "start_severe_insured_crashes",
     "start_vehicle_colour_counts",
+    "state_partitions",
     "table_schema",
 ]

@@ -8,6 +8,8 @@ restarted query neither skips nor re-reads a file.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -48,3 +50,21 @@ def start(writer, trigger: dict | None):
     """
     trigger = trigger or {"availableNow": True}
     return writer.trigger(**trigger).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int):
+    """Queries started inside keep their state in ``partitions`` partitions.
+
+    A stateful query fixes its partition count when it first starts (it is
+    kept in the checkpoint after that), taking it from the session's shuffle
+    setting. This sets that setting only while queries start, then restores
+    it, so batch jobs sharing the session are unaffected.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -151,3 +151,13 @@ def test_ingest_loads_each_file_once_and_reports_bad_files(spark, scratch):
     ]
     bad = [tuple(r) for r in ingest.read_rejects(spark, rejects).collect()]
     assert len(bad) == 1 and bad[0][0].endswith("c.csv") and bad[0][1] == "CHARGE"
+
+
+def test_state_partitions_setting_is_restored(spark):
+    from roadlens.streaming import state_partitions
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with state_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
