@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE_RUN = "[\\x20\\x09-\\x0D]+"
 SALTS = 64
+SPLITTER_CHARS = 24  # splitters are sampled from the beginnings of texts, which stay small
 
 
 def normalised(text: Column) -> Column:
@@ -41,9 +42,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range partitioning already clusters the window's keys: contents move and sort once.
-    run = Window.partitionBy("content", "salt")
+    run = Window.partitionBy("begin", "salt", "content")
     marked = (
-        rows.repartitionByRange(partitions, "content", "salt")
+        rows.withColumn("begin", F.substring("content", 1, SPLITTER_CHARS))
+        .repartitionByRange(partitions, "begin", "salt")
         .withColumn("run_id", F.min("id").over(run))
         .withColumn("run_size", F.count(F.lit(1)).over(run))
         .withColumn("first", F.row_number().over(run.orderBy(F.col("id").asc_nulls_last())) == 1)
