@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, chat, exact_dedup, packing, sharding, token_counts, toxicity
+from roadlens.llm import bpe, chat, exact_dedup, packing, sharding, substring_dedup, token_counts, toxicity
 from roadlens.llm.arrow_text import tokenizer_file
 
 TOXIC_FROM = 0.7
@@ -69,6 +69,21 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_copies(_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once the passages of earlier documents are removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = docs.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), exact_dedup.digest(F.col("text")).alias("_sha")
+    )
+    changed = substring_dedup.remove_repeated_passages(docs).withColumn("_kept_sha", F.sha2("kept", 256)).drop("kept")
+    none = F.lit(0).cast("long")
+    return sizes.join(changed, "doc_id", "left").select(
+        "doc_id", "n_bytes",
+        F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("_kept_sha", "_sha").alias("kept_sha256"),
+    )
+
+
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """Training text of every logged conversation that no longer one continues."""
     return chat.format_chats(_table(spark, folder, "conversations"))
