@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.arrow_text import byte_slices, texts_of
+from roadlens.llm.storage import stored_by
 
 GRAM = 16
 LENGTH = 50
 RUN = 48  # windows in one stretch at most, so that a mask of them fits a long
 FLUSH_NAMES = 2_000_000
+FLUSH_CONTENTS = 200_000
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
 
@@ -159,37 +161,39 @@ def _shared_names(docs: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _stretch_texts(suspects: DataFrame, buckets: int) -> DataFrame:
-    """The stretches with shared names: ``bucket``, ``content``, ``id``, ``at``, ``windows``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
+    """Stretches of suspect documents with shared names: names, bytes, ids and places."""
+    texts, ids, lists = batch.column("text"), batch.column("id").to_numpy(), batch.column("names")
+    for start, end in byte_slices(texts):
+        data, sizes = _concatenated(texts[start:end])
+        row, at, count, names = stretches(data, sizes)
+        keys = (row.astype(np.uint64) << np.uint64(32)) | (names & np.uint64(0xFFFFFFFF))
+        listed = [
+            np.frombuffer(b"".join(x), np.uint32).astype(np.uint64) | np.uint64(k << 32)
+            for k, x in enumerate(lists[start:end].to_pylist())
+        ]
+        wanted = np.isin(keys, np.concatenate(listed))
+        row, at, count = row[wanted], at[wanted], count[wanted]
+        raw, before = data.tobytes(), np.cumsum(sizes) - sizes
+        contents = [raw[a : a + n + LENGTH - 1] for a, n in zip(at.tolist(), count.tolist())]
+        yield names[wanted], contents, ids[start:end][row], at - before[row]
+
+
+def _occurrences(suspects: DataFrame) -> DataFrame:
+    """Where each shared stretch stands: ``hash``, ``check`` (of its bytes), ``id``, ``at``."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, lists = batch.column("text"), batch.column("id").to_numpy(), batch.column("names")
-            for start, end in byte_slices(texts):
-                data, sizes = _concatenated(texts[start:end])
-                row, at, count, names = stretches(data, sizes)
-                keys = (row.astype(np.uint64) << np.uint64(32)) | (names & np.uint64(0xFFFFFFFF))
-                listed = [
-                    np.frombuffer(b"".join(x), np.uint32).astype(np.uint64) | np.uint64(k << 32)
-                    for k, x in enumerate(lists[start:end].to_pylist())
-                ]
-                wanted = np.isin(keys, np.concatenate(listed))
-                row, at, count, names = row[wanted], at[wanted], count[wanted], names[wanted]
-                if not len(row):
-                    continue
-                raw = data.tobytes()
-                before = np.cumsum(sizes) - sizes
+            for _, contents, ids, at in _shared_stretches(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(((names >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)),
-                        pa.array([raw[a : a + n + LENGTH - 1] for a, n in zip(at.tolist(), count.tolist())], pa.binary()),
-                        pa.array(ids[start:end][row]),
-                        pa.array(at - before[row]),
-                    ],
-                    names=["bucket", "content", "id", "at"],
+                    [pa.array(contents, pa.binary()), pa.array(ids), pa.array(at)], names=["content", "id", "at"]
                 )
 
-    return suspects.mapInArrow(cut, "bucket int, content binary, id long, at long")
+    return suspects.mapInArrow(places, "content binary, id long, at long").select(*_identity(), "id", "at")
+
+
+def _identity() -> list:
+    return [F.xxhash64("content").alias("hash"), F.hash("content").alias("check")]
 
 
 def suffix_ranks(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -224,22 +228,52 @@ def earlier_matches(ranks: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return found
 
 
-def _settled(stretch_texts: DataFrame) -> DataFrame:
-    """For each different stretch its first document, and a mask of windows that precede even that."""
+def _settled(suspects: DataFrame, buckets: int) -> DataFrame:
+    """For each different stretch its first document, and masks of windows to remove.
+
+    ``later`` has all its windows, for the documents after the first; ``own``
+    has those that an even earlier document holds in another stretch.
+    """
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, tuple[int, int]] = {}
+
+        def flush() -> pa.RecordBatch:
+            names, ids = zip(*held.values())
+            bucket = (np.array(names, np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+            columns = [pa.array(bucket.astype(np.int32)), pa.array(list(held), pa.binary()), pa.array(ids, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["bucket", "content", "first"])
+
+        for batch in batches:
+            for names, contents, ids, _ in _shared_stretches(batch):
+                for name, content, key in zip(names.tolist(), contents, ids.tolist()):
+                    known = held.get(content)
+                    if known is None or key < known[1]:
+                        held[content] = (name, key)
+                if len(held) > FLUSH_CONTENTS:
+                    yield flush()
+                    held = {}
+        if held:
+            yield flush()
 
     def settle(part: pd.DataFrame) -> pd.DataFrame:
-        contents, first = part["content"].tolist(), part["first"].to_numpy()
+        part = part.groupby("content", sort=False)["first"].min()
+        contents, first = part.index.tolist(), part.to_numpy()
         sizes = np.array([len(c) for c in contents], np.int64)
         windows = sizes - LENGTH + 1
         ranks = suffix_ranks(np.frombuffer(b"".join(contents), np.uint8))
         number = np.repeat(np.arange(len(sizes)), windows)
         within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         found = earlier_matches(ranks[np.repeat(np.cumsum(sizes) - sizes, windows) + within], first[number])
-        masks = np.bincount(number, found * np.exp2(within), len(sizes)).astype(np.int64)
-        return pd.DataFrame({"content": contents, "first": first, "mask": masks})
+        own = np.bincount(number, found * np.exp2(within), len(sizes)).astype(np.int64)
+        return pd.DataFrame({"content": contents, "first": first, "own": own, "later": (1 << windows) - 1})
 
-    different = stretch_texts.groupBy("bucket", "content").agg(F.min("id").alias("first"))
-    return different.groupBy("bucket").applyInPandas(settle, "content binary, first long, mask long")
+    return (
+        suspects.mapInArrow(different, "bucket int, content binary, first long")
+        .groupBy("bucket")
+        .applyInPandas(settle, "content binary, first long, own long, later long")
+        .select(*_identity(), "first", "own", "later")
+    )
 
 
 def _removal(text: bytes, at: np.ndarray, masks: np.ndarray, length: int = LENGTH) -> tuple[int, int, bytes]:
@@ -277,12 +311,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .join(copies, "sha").filter("id > first").select("id", "n_removed").checkpoint()
     )
     shared = _shared_names(rows, buckets)
-    suspects = rows.join(shared, "id").join(later, "id", "left_anti").select("id", "text", "names").checkpoint()
-    found = _stretch_texts(suspects, buckets).checkpoint()
+    suspects = rows.join(shared, "id").join(later, "id", "left_anti").select("id", "text", "names")
+    suspects = stored_by(suspects, "id")
     marks = (
-        found.join(_settled(found), "content")
-        .withColumn("windows", F.octet_length("content") - LENGTH + 1)
-        .withColumn("mask", F.when(F.col("id") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("mask")))
+        _occurrences(suspects)
+        .join(_settled(suspects, buckets), ["hash", "check"])
+        .withColumn("mask", F.when(F.col("id") > F.col("first"), F.col("later")).otherwise(F.col("own")))
         .filter("mask != 0")
         .groupBy("id")
         .agg(F.collect_list(F.struct("at", "mask")).alias("marks"))
