@@ -196,21 +196,19 @@ def _identity() -> list:
     return [F.xxhash64("content").alias("hash"), F.hash("content").alias("check")]
 
 
-def suffix_ranks(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """The rank of each suffix of ``data`` by its first ``length`` bytes; equal beginnings share one.
+def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """The place of the suffixes of ``data`` at ``starts`` by their first ``length`` bytes.
 
-    Ranks of 8 bytes are combined to 16, 32 and so on, each from two overlapping halves.
+    Suffixes that begin alike share a place.
     """
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    n, width = len(data) + length, 8
-    words = np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (n,), (1,)).byteswap()
-    rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
-    while width < length:
-        step = min(width, length - width)
-        pair = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank = np.unique(pair, return_inverse=True)[1].astype(np.int64)
-        width += step
-    return rank[: len(data)]
+    if not len(starts):
+        return starts
+    beginnings = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"S{length}").ravel()
+    order = np.argsort(beginnings, kind="stable")
+    beginnings = beginnings[order]
+    ranks = np.empty(len(starts), np.int64)
+    ranks[order] = np.cumsum(np.append(False, beginnings[1:] != beginnings[:-1]))
+    return ranks
 
 
 def earlier_matches(ranks: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -240,9 +238,10 @@ def _settled(suspects: DataFrame, buckets: int) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             names, ids = zip(*held.values())
-            bucket = (np.array(names, np.uint64) >> np.uint64(32)) % np.uint64(buckets)
-            columns = [pa.array(bucket.astype(np.int32)), pa.array(list(held), pa.binary()), pa.array(ids, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["bucket", "content", "first"])
+            names = np.array(names, np.uint64)
+            bucket = ((names >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            columns = [bucket, names.astype(np.uint32).view(np.int32), pa.array(list(held), pa.binary()), pa.array(ids, pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "name", "content", "first"])
 
         for batch in batches:
             for names, contents, ids, _ in _shared_stretches(batch):
@@ -257,19 +256,23 @@ def _settled(suspects: DataFrame, buckets: int) -> DataFrame:
             yield flush()
 
     def settle(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.groupby("content", sort=False)["first"].min()
-        contents, first = part.index.tolist(), part.to_numpy()
-        sizes = np.array([len(c) for c in contents], np.int64)
+        part = part.sort_values("first").drop_duplicates("content")
+        sizes = part["content"].str.len().to_numpy(np.int64)
+        part["own"], part["later"] = 0, (1 << (sizes - LENGTH + 1)) - 1
+        # A stretch that is alone with its name has no equal window elsewhere.
+        several = part["name"].duplicated(keep=False).to_numpy()
+        contents, first, sizes = part["content"][several], part["first"].to_numpy()[several], sizes[several]
         windows = sizes - LENGTH + 1
-        ranks = suffix_ranks(np.frombuffer(b"".join(contents), np.uint8))
         number = np.repeat(np.arange(len(sizes)), windows)
         within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        found = earlier_matches(ranks[np.repeat(np.cumsum(sizes) - sizes, windows) + within], first[number])
-        own = np.bincount(number, found * np.exp2(within), len(sizes)).astype(np.int64)
-        return pd.DataFrame({"content": contents, "first": first, "own": own, "later": (1 << windows) - 1})
+        starts = np.repeat(np.cumsum(sizes) - sizes, windows) + within
+        ranks = suffix_ranks(np.frombuffer(b"".join(contents), np.uint8), starts)
+        found = earlier_matches(ranks, first[number])
+        part.loc[several, "own"] = np.bincount(number, found * np.exp2(within), len(sizes)).astype(np.int64)
+        return part[["content", "first", "own", "later"]]
 
     return (
-        suspects.mapInArrow(different, "bucket int, content binary, first long")
+        suspects.mapInArrow(different, "bucket int, name int, content binary, first long")
         .groupBy("bucket")
         .applyInPandas(settle, "content binary, first long, own long, later long")
         .select(*_identity(), "first", "own", "later")
