@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, chat, exact_dedup, packing, sharding, substring_dedup, token_counts, toxicity
+from roadlens.llm import bpe, chat, exact_dedup, jaccard_join, packing, sharding, substring_dedup, token_counts, toxicity
 from roadlens.llm.arrow_text import tokenizer_file
 
 TOXIC_FROM = 0.7
@@ -69,6 +69,11 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_copies(_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once the passages of earlier documents are removed."""
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
