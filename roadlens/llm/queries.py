@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, chat, exact_dedup, jaccard_join, packing, sharding, substring_dedup, token_counts, toxicity
+from roadlens.llm import bpe, chat, exact_dedup, jaccard_join, packing, sharding, substring_dedup, token_counts, toxicity, vector_search
 from roadlens.llm.arrow_text import tokenizer_file
 
 TOXIC_FROM = 0.7
@@ -74,6 +74,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by inner product of whole numbers, of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", vector_search.scaled_to_integers(F.col("embedding"), 64).alias("vector")
+    )
+    found = vector_search.top_k(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once the passages of earlier documents are removed."""
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
