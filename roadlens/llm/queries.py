@@ -29,7 +29,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents that are not held out."""
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
     docs = _table(spark, folder, "documents").select("doc_id", "text").filter(~held_out(F.col("doc_id")))
-    return toxicity.fit(docs.join(labels, "doc_id"))
+    # Texts move the same way at any size, rather than staying put while labels are few.
+    return toxicity.fit(docs.join(labels.hint("merge"), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -217,6 +217,8 @@ def earlier_matches(ranks: np.ndarray, owner: np.ndarray) -> np.ndarray:
     In suffix order with ties by owner, the previous smaller owner of a
     beginning stands at its first place, if anywhere.
     """
+    if not len(ranks):
+        return np.zeros(0, bool)
     order = np.lexsort((owner, ranks))
     ranks, sorted_owner = ranks[order], owner[order]
     first = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))

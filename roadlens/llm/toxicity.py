@@ -25,6 +25,7 @@ SIGNIFICANT = 3.0  # standard errors a token's log-odds must reach to count
 TELLING = 2.0  # and their least size: seven times the odds; smaller ones mostly reflect length
 DRIFT = -0.1  # score of any other word, so that passages end
 FALSE_ALARMS = 0.005  # share of clean documents that may reach a score of 0.5
+SHORT = 50  # words that a shorter text counts as, so that having few is no evidence
 CALIBRATION = 4  # one in so many learning documents sets the scale instead
 MODEL_TOKENS = 200_000  # the strongest tokens kept; a few MB on every executor
 
@@ -59,7 +60,7 @@ class ToxicityModel:
         ``FALSE_ALARMS`` of all documents.
         """
         n, found = self.passages(text, known)
-        rest = math.log(max(n, 1))
+        rest = math.log(max(n, SHORT))
         odds = lambda s: (s - rest - self.location) / self.scale + math.log(FALSE_ALARMS)
         best = max((s for s, _, _ in found), default=0.0)
         chance = math.exp(-min(700.0, max(-700.0, odds(best))))
