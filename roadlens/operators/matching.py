@@ -26,10 +26,10 @@ def keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` occur in ``other``; NULL keys never match.
 
-    For unit and person keys, which spread evenly. Repeated keys in ``other``
-    are harmless to a semi join, so they are not removed first.
+    For unit and person keys, which spread evenly. Keys repeated in ``other``
+    are combined first, so a large group of copies never meets in one task.
     """
-    return df.join(other.select(*keys), list(keys), "left_semi").select(*df.columns)
+    return df.join(keys_of(other, keys), list(keys), "left_semi").select(*df.columns)
 
 
 def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

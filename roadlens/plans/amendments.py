@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import first_per_key
 from roadlens.schema import UNIT_KEY
-from roadlens.sources import write_result
+from roadlens.sources.sinks import store_table
 
 VERSION = "AMENDMENT_VERSION"
 
@@ -37,4 +37,4 @@ def upsert_unit_amendments(clean: DataFrame, amendments: DataFrame, version: str
 
 def store_upserted(clean: DataFrame, amendments: DataFrame, destination: str, inputs=(), version: str = VERSION) -> str:
     """Writes the merged table as Parquet to ``destination`` (never one of ``inputs``)."""
-    return write_result(upsert_unit_amendments(clean, amendments, version), destination, "parquet", inputs)
+    return store_table(upsert_unit_amendments(clean, amendments, version), destination, inputs)

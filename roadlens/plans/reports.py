@@ -61,7 +61,7 @@ def choose_analyses(choice: str) -> list[str]:
     text = (choice or "").strip()
     if text == "all":
         return list(REPORT_ANALYSES)
-    if text.isdigit() and 1 <= int(text) <= len(REPORT_ANALYSES):
+    if text.isascii() and text.isdigit() and 1 <= int(text) <= len(REPORT_ANALYSES):
         return [REPORT_ANALYSES[int(text) - 1]]
     raise ReportConfigError(f"invalid choice {choice!r}: give a number 1 to {len(REPORT_ANALYSES)} or 'all'")
 
