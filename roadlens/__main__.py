@@ -45,7 +45,7 @@ def main(argv=None) -> None:
     destinations = reports.scratch_destinations(args.output.rstrip("/"), names)
     state = args.state or posixpath.join(args.output.rstrip("/"), "_report_state")
     if args.restart:
-        result = reports.report_restart(spark, sources, destinations, state, args.output_format)
+        result = reports.report_restart(spark, sources, destinations, state, args.output_format, names)
     else:
         result = reports.report_single(spark, args.choice, sources, destinations, args.output_format, state)
     result.show(len(names), truncate=False)

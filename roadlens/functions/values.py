@@ -25,19 +25,21 @@ def whole_number(c, type_: str = "int") -> Column:
 
     A value counts when, trimmed of spaces, it is an optional sign and digits,
     so ``'01'`` is 1 while ``'NA'``, ``''``, ``'1.9'`` and NULL are NULL. Values
-    too large for ``type_`` are NULL as well.
+    too large for ``type_`` are NULL as well; comparisons use ``double``, which
+    holds any run of digits.
     """
     trimmed = F.trim(col_of(c))
     return F.when(trimmed.rlike(_WHOLE_NUMBER), trimmed.try_cast(type_))
 
 
-def damage_level(c) -> Column:
+def damage_level(c, type_: str = "int") -> Column:
     """Numeric level of a damage rating: the first run of digits, else NULL.
 
     ``'DAMAGED 7 HIGHEST'`` is 7, ``'DMG LVL 05'`` is 5, and ``'NO DAMAGE'``,
-    ``'NA'`` and NULL have no level.
+    ``'NA'`` and NULL have no level. Levels too large for ``type_`` are NULL;
+    comparisons use ``double``, which holds any run of digits.
     """
-    return F.regexp_substr(col_of(c), F.lit(_DIGIT_RUN)).try_cast("int")
+    return F.regexp_substr(col_of(c), F.lit(_DIGIT_RUN)).try_cast(type_)
 
 
 def fill_missing(df: DataFrame, marker: str = NA) -> DataFrame:

@@ -64,7 +64,7 @@ SQL_NUMBER = (
     "(CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') "
     "THEN try_cast(trim({0}) AS BIGINT) END)"
 )
-SQL_LEVEL = "try_cast(regexp_extract({0}, '[0-9]+') AS INTEGER)"
+SQL_LEVEL = "try_cast(regexp_extract({0}, '[0-9]+') AS HUGEINT)"
 SQL_IS_CAR = "contains(upper({0}), 'CAR')"
 SQL_LICENSED = "({0} IS NOT NULL AND upper(trim({0})) NOT IN ('', 'NA', 'UNKNOWN'))"
 
@@ -130,10 +130,10 @@ def top_makes_airbag_fatalities(units: DataFrame, persons: DataFrame, k: int = 5
     dead_drivers = persons.where(
         is_exact_driver()
         & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
-        & (whole_number("DEATH_CNT") == 1)
+        & (whole_number("DEATH_CNT", "double") == 1)
     )
     cars = (
-        units.where(is_car() & is_known("VEH_MAKE_ID") & (whole_number("DEATH_CNT") > 0))
+        units.where(is_car() & is_known("VEH_MAKE_ID") & (whole_number("DEATH_CNT", "double") > 0))
         .select(*UNIT_KEY, "VEH_MAKE_ID")
         .distinct()
     )
@@ -375,7 +375,7 @@ def severe_insured_units(units: DataFrame, above: int = 4) -> DataFrame:
     financial-responsibility type. One missing level does not block the other.
     """
     kept = first_per_key(units.select(*UNIT_KEY, *SEVERITY_ORDER), UNIT_KEY, SEVERITY_ORDER)
-    severe = (damage_level("VEH_DMAG_SCL_1_ID") > above) | (damage_level("VEH_DMAG_SCL_2_ID") > above)
+    severe = (damage_level("VEH_DMAG_SCL_1_ID", "double") > above) | (damage_level("VEH_DMAG_SCL_2_ID", "double") > above)
     return kept.where(is_car() & severe & has_insurance())
 
 

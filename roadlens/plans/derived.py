@@ -28,8 +28,8 @@ def unit_damage_levels(units: DataFrame) -> DataFrame:
 
 UNIT_DAMAGE_LEVELS_SQL = f"""
 SELECT CRASH_ID, UNIT_NBR,
-       {SQL_LEVEL.format('VEH_DMAG_SCL_1_ID')} AS level_1,
-       {SQL_LEVEL.format('VEH_DMAG_SCL_2_ID')} AS level_2
+       try_cast({SQL_LEVEL.format('VEH_DMAG_SCL_1_ID')} AS INTEGER) AS level_1,
+       try_cast({SQL_LEVEL.format('VEH_DMAG_SCL_2_ID')} AS INTEGER) AS level_2
 FROM units
 """
 

@@ -5,15 +5,13 @@ everything it can before the first write, reads each table once (pruned to
 the columns the analyses use and kept for the run), writes every result, and
 returns each analysis's headline row count.
 
-Completion is recorded in small marker tables under a state folder (the
-session's shared ``spark.checkpoint.dir`` by default; see :class:`MarkerStore`).
-A run marker is written before any destination is touched and an analysis's
-marker only after its destination is complete, so a run stopped at any point
-never leaves a partial result marked complete. The run marker holds a
-fingerprint of the input files (path, size and modification time, hashed and
-summed on the executors), which lets :func:`report_restart` keep destinations
-already finished for the same input, and :func:`incremental_report_refresh`
-notice new export files.
+Completion is recorded in small marker tables, one per destination, under a
+state folder (the session's shared ``spark.checkpoint.dir`` by default; see
+:class:`MarkerStore`). A marker is voided before its destination is touched and
+written only after it is complete. It holds fingerprints of the input files and
+of the files written (path, size and modification time, hashed and summed on the
+executors), so :func:`report_restart` keeps a destination only if both are
+unchanged, and :func:`incremental_report_refresh` notices new export files.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from roadlens.plans import analyses as _analyses
 from roadlens.plans.analyses import REPORT_ANALYSES, run_analysis
 from roadlens.session import state_folder
-from roadlens.sources import CrashTables, TableSource, check_destination, check_format, write_result
+from roadlens.sources import CrashTables, TableSource, check_destination, check_format, overlap, write_result
 from roadlens.schema import TABLES
 
 RESULT_SCHEMA = StructType(
@@ -67,17 +65,15 @@ def choose_analyses(choice: str) -> list[str]:
 
 
 def check_destinations(destinations: dict[str, str], names, inputs) -> None:
-    """Every selected analysis has a safe destination, and no two share one."""
+    """Every selected analysis has a safe destination, and none is or holds another's."""
     missing = [n for n in names if n not in destinations]
     if missing:
         raise ReportConfigError(f"no destination for {', '.join(missing)}")
-    seen: dict[str, str] = {}
-    for n in names:
-        dest = destinations[n].rstrip("/")
-        check_destination(dest, inputs)
-        if dest in seen:
-            raise ReportConfigError(f"{n} and {seen[dest]} share destination {dest!r}")
-        seen[dest] = n
+    for i, n in enumerate(names):
+        check_destination(destinations[n], inputs)
+        for other in names[:i]:
+            if overlap(destinations[n], destinations[other]):
+                raise ReportConfigError(f"destinations of {n} and {other} overlap: {destinations[n]!r}")
 
 
 def input_paths(sources: dict[str, TableSource]) -> list[str]:
@@ -88,16 +84,16 @@ def input_paths(sources: dict[str, TableSource]) -> list[str]:
 # fingerprints and markers
 
 
-def file_listing(spark: SparkSession, tables: CrashTables) -> DataFrame:
-    """(path, length, modificationTime) of every file the tables read.
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, length, mtime) of every file under ``paths`` (files, folders or globs).
 
     File contents are not read: the binary-file source skips them when only
     metadata is selected.
     """
-    files = sorted({f for df in tables.by_name().values() for f in df.inputFiles()})
     return (
         spark.read.format("binaryFile")
-        .load(files)
+        .option("recursiveFileLookup", "true")
+        .load(paths)
         .select("path", "length", F.col("modificationTime").cast("long").alias("mtime"))
     )
 
@@ -114,67 +110,38 @@ def fingerprint(listing: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class MarkerStore:
-    """Completion markers under ``folder``: one for the run, one per analysis.
-
-    A run marker holds a fresh run id and the input fingerprint; it is
-    written before any destination is touched, which makes every earlier
-    analysis marker stale at once. An analysis marker names its run, its
-    destination and format, and the rows written, and is written only after
-    its destination is complete.
-    """
+    """Completion markers under ``folder``, one per destination."""
 
     spark: SparkSession
     folder: str
 
-    def _run_path(self) -> str:
-        return posixpath.join(self.folder, "run")
+    def _write(self, destination: str, **values) -> None:
+        row = self.spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+        row.write.mode("overwrite").json(self._path(destination))
 
-    def _analysis_path(self, analysis: str) -> str:
-        return posixpath.join(self.folder, "markers", analysis)
+    def _path(self, destination: str) -> str:
+        return posixpath.join(self.folder, "markers", hashlib.sha256(destination.encode()).hexdigest()[:32])
 
-    def _write(self, path: str, values: dict) -> None:
-        row = self.spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
-        row.write.mode("overwrite").json(path)
+    def void(self, destination: str) -> None:
+        """To be called before ``destination`` is written to."""
+        self._write(destination, analysis="")
 
-    def _read(self, path: str, schema: str, recursive: bool = False) -> list:
-        try:
-            reader = self.spark.read.schema(schema)
-            if recursive:
-                reader = reader.option("recursiveFileLookup", "true")
-            return reader.json(path).collect()
-        except AnalysisException:
-            return []
-
-    def start_run(self, fp: str) -> str:
-        run_id = uuid.uuid4().hex
-        self._write(self._run_path(), {"run_id": run_id, "fingerprint": fp})
-        return run_id
-
-    def current_run(self, fp: str) -> str | None:
-        """The id of the last run if it was over the same input, else None."""
-        rows = self._read(self._run_path(), "run_id string, fingerprint string")
-        if len(rows) == 1 and rows[0]["fingerprint"] == fp and rows[0]["run_id"]:
-            return rows[0]["run_id"]
-        return None
+    def finish(self, analysis: str, destination: str, fmt: str, rows: int, source: str) -> None:
+        """Marks a complete result, made from the input with fingerprint ``source``."""
+        written = fingerprint(file_listing(self.spark, [destination]))
+        self._write(destination, analysis=analysis, format=fmt, rows=rows, source=source, written=written)
 
-    def finish(self, run_id: str, analysis: str, destination: str, fmt: str, rows: int) -> None:
-        self._write(
-            self._analysis_path(analysis),
-            {"run_id": run_id, "analysis": analysis, "destination": destination, "format": fmt, "rows": rows},
-        )
-
-    def finished(self, run_id: str) -> dict[tuple[str, str, str], int]:
-        """(analysis, destination, format) -> rows, for analyses finished in ``run_id``."""
-        rows = self._read(
-            posixpath.join(self.folder, "markers"),
-            "run_id string, analysis string, destination string, format string, rows long",
-            recursive=True,
-        )
-        return {
-            (r["analysis"], r["destination"], r["format"]): r["rows"]
-            for r in rows
-            if r["run_id"] == run_id and r["rows"] is not None
-        }
+    def finished(self, analysis: str, destination: str, fmt: str, source: str) -> int | None:
+        """Rows of the result if it is complete, unchanged and of this input, else None."""
+        schema = "analysis string, format string, rows long, source string, written string"
+        try:
+            marker = self.spark.read.schema(schema).json(self._path(destination)).first()
+            if marker is None or (marker["analysis"], marker["format"], marker["source"]) != (analysis, fmt, source):
+                return None
+            written = fingerprint(file_listing(self.spark, [destination]))
+        except AnalysisException:  # no marker, or no destination
+            return None
+        return marker["rows"] if written == marker["written"] else None
 
 
 def default_state(spark: SparkSession, name: str = "report") -> str:
@@ -209,33 +176,25 @@ def _run(
     inputs = input_paths(sources)
     check_destinations(destinations, names, inputs)
     tables = CrashTables.read(spark, sources)
-    markers = MarkerStore(spark, state) if state else None
-    done: dict = {}
-    run_id = None
-    if markers is not None:
-        fp = fingerprint(file_listing(spark, tables))
-        run_id = markers.current_run(fp) if resume else None
-        if run_id is None:
-            run_id = markers.start_run(fp)
-        else:
-            done = markers.finished(run_id)
+    markers = MarkerStore(spark, state or default_state(spark))
+    listing = file_listing(spark, inputs)
+    source = fingerprint(listing)
     shared = tables.pruned().persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     try:
         for name in names:
             dest = destinations[name].rstrip("/")
-            if (name, dest, fmt) in done:
-                results.append((name, int(done[(name, dest, fmt)])))
-                continue
-            rows = write_counted(run_analysis(name, shared), dest, fmt, inputs)
-            if markers is not None:
-                markers.finish(run_id, name, dest, fmt, rows)
+            rows = markers.finished(name, dest, fmt, source) if resume else None
+            if rows is None:
+                markers.void(dest)
+                rows = write_counted(run_analysis(name, shared), dest, fmt, inputs)
+                markers.finish(name, dest, fmt, rows, source)
             results.append((name, rows))
     finally:
         shared.unpersist()
-    if state:
-        # Recorded only now that every destination has been written.
-        file_listing(spark, tables).write.mode("overwrite").parquet(_ledger_path(state))
+    if state and set(names) == set(REPORT_ANALYSES):
+        # Recorded only now that every destination is up to date.
+        listing.write.mode("overwrite").parquet(_ledger_path(state))
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
@@ -251,8 +210,8 @@ def report_batch(
 
     Checks names, destinations and input columns before any write; reads
     each input once; writes NULL strings as ``NA``; an empty result still
-    leaves a header-only file. With ``state`` set, completion markers are
-    kept there so a stopped run can be restarted.
+    leaves a header-only file. Completion markers are kept in ``state``, or in
+    the session's state folder, so a stopped run can be restarted.
     """
     return _run(spark, sources, destinations, list(analyses), fmt, state, resume=False)
 
@@ -274,16 +233,16 @@ def report_restart(
     spark: SparkSession,
     sources: dict[str, TableSource],
     destinations: dict[str, str],
-    state: str,
+    state: str | None = None,
     fmt: str = "csv",
+    analyses=REPORT_ANALYSES,
 ) -> DataFrame:
-    """Finishes a stopped :func:`report_batch` run that kept markers in ``state``.
+    """Finishes a stopped report run that kept its markers in the same ``state``.
 
-    If the last run was over the same input files, destinations it finished
-    are kept and the rest are recomputed and replaced; otherwise a new run
-    recomputes everything. Restarting after a completed run changes nothing.
+    Destinations that are complete for the same input files are kept; the rest
+    are recomputed and replaced. Restarting after a completed run changes nothing.
     """
-    return _run(spark, sources, destinations, list(REPORT_ANALYSES), fmt, state, resume=True)
+    return _run(spark, sources, destinations, list(analyses), fmt, state, resume=True)
 
 
 # --------------------------------------------------------------------------
@@ -303,7 +262,7 @@ def _read_ledger(spark: SparkSession, state: str) -> DataFrame | None:
 
 def unprocessed_files(spark: SparkSession, sources: dict[str, TableSource], state: str) -> DataFrame:
     """Input files (path, length, mtime) not in the ledger of the last complete run."""
-    listing = file_listing(spark, CrashTables.read(spark, sources))
+    listing = file_listing(spark, input_paths(sources))
     ledger = _read_ledger(spark, state)
     if ledger is None:
         return listing
@@ -319,15 +278,14 @@ def incremental_report_refresh(
 ) -> DataFrame:
     """Brings every destination up to date after new export files arrive.
 
-    New or changed input files are those missing from the ledger of the last
-    complete run; they change the input fingerprint, which starts a new run.
+    New or changed input files change the input's fingerprint, so that no
+    destination counts as finished any more.
     Top-k answers can change members when data is added, so every
     destination is then recomputed over all files, as from scratch. Without
-    new files the finished run is kept and nothing is rewritten. The ledger
-    is replaced only after every write has succeeded.
+    new files nothing is rewritten. The ledger of processed files is replaced
+    only after every write has succeeded.
     """
-    has_new = unprocessed_files(spark, sources, state).limit(1).count() > 0
-    return _run(spark, sources, destinations, list(REPORT_ANALYSES), fmt, state, resume=not has_new)
+    return _run(spark, sources, destinations, list(REPORT_ANALYSES), fmt, state, resume=True)
 
 
 # --------------------------------------------------------------------------
@@ -352,12 +310,8 @@ def ingest_crash_tables(
     Rows and values are kept exactly (an empty text field is NULL; ``NA``
     stays text). Returns (table, rows written, columns written).
     """
-    missing = [t for t in TABLES if t not in destinations]
-    if missing:
-        raise ReportConfigError(f"no destination for {', '.join(missing)}")
     inputs = input_paths(sources)
-    for t in TABLES:
-        check_destination(destinations[t], inputs)
+    check_destinations(destinations, TABLES, inputs)
     tables = CrashTables.read(spark, sources).by_name()
     out = []
     for t in TABLES:

@@ -75,7 +75,7 @@ FILTER_KNOWN_SQL = "SELECT * FROM units WHERE VEH_MAKE_ID <> 'NA'"
 
 def filter_range(units: DataFrame, above: int = 4) -> DataFrame:
     """Vehicle rows whose first damage rating has a level above ``above``."""
-    return units.where(damage_level("VEH_DMAG_SCL_1_ID") > above)
+    return units.where(damage_level("VEH_DMAG_SCL_1_ID", "double") > above)
 
 
 FILTER_RANGE_SQL = f"SELECT * FROM units WHERE {SQL_LEVEL.format('VEH_DMAG_SCL_1_ID')} > 4"
@@ -99,7 +99,7 @@ FILTER_NOT_IN_SQL = f"SELECT * FROM primary_person WHERE {SQL_LICENSED.format('D
 
 def filter_and_or(units: DataFrame, above: int = 4) -> DataFrame:
     """Vehicle rows with either damage level above ``above`` and insurance."""
-    severe = (damage_level("VEH_DMAG_SCL_1_ID") > above) | (damage_level("VEH_DMAG_SCL_2_ID") > above)
+    severe = (damage_level("VEH_DMAG_SCL_1_ID", "double") > above) | (damage_level("VEH_DMAG_SCL_2_ID", "double") > above)
     return units.where(severe & has_insurance())
 
 

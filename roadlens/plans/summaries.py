@@ -50,7 +50,7 @@ def crash_summary(
     )
     people = (
         persons.groupBy(*PERSON_KEY)
-        .agg(F.max((whole_number("DEATH_CNT") == 1).cast("int")).alias("__dead"))
+        .agg(F.max((whole_number("DEATH_CNT", "double") == 1).cast("int")).alias("__dead"))
         .groupBy("CRASH_ID")
         .agg(
             F.count(F.lit(1)).alias("persons"),

@@ -15,6 +15,7 @@ from roadlens.sources.sinks import (
     MAX_RECORDS_PER_FILE,
     UnsafeDestinationError,
     check_destination,
+    overlap,
     sink_csv,
     sink_parquet,
     store_table,
@@ -33,6 +34,7 @@ __all__ = [
     "check_format",
     "folder_sources",
     "load_table",
+    "overlap",
     "read_table",
     "sink_csv",
     "sink_parquet",

@@ -26,3 +26,5 @@ def test_one_analysis_written(spark, scratch, capsys):
     main(["8", "--input", scale_folder("sf0.001"), "--output", out])
     assert sorted(os.listdir(out)) == ["_report_state", "top_alcohol_zip_codes"]
     assert "top_alcohol_zip_codes" in capsys.readouterr().out
+    main(["8", "--input", scale_folder("sf0.001"), "--output", out, "--restart"])
+    assert "top_alcohol_zip_codes" in capsys.readouterr().out

@@ -74,6 +74,12 @@ def test_number_and_level_parsing(spark, values):
     assert _eval(spark, values, damage_level("v")) == [py_damage_level(v) for v in values]
 
 
+def test_comparisons_hold_any_run_of_digits(spark):
+    values = ["DAMAGED 99999999999", "9" * 400, "DAMAGED 4", None]
+    assert _eval(spark, values, damage_level("v", "double") > 4) == [True, True, False, None]
+    assert _eval(spark, ["99999999999", "-" + "9" * 50, "0"], whole_number("v", "double") > 0) == [True, False, False]
+
+
 @settings(max_examples=15, deadline=None)
 @given(BATCHES)
 def test_text_rules(spark, values):

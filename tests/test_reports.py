@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 from helpers import scale_folder
@@ -90,6 +91,29 @@ def test_restart_after_stop_finishes_and_repairs(spark, scratch, expected_rows):
     assert stamp == {n: os.path.getmtime(d) for n, d in dests.items()}
 
 
+def test_restart_repairs_changed_and_deleted_results(spark, scratch):
+    # A folder name with a space, and no state folder given.
+    folder = os.path.join(scratch, "in put")
+    shutil.copytree(scale_folder("sf0.001"), folder)
+    names = ["top_alcohol_zip_codes", "makes_by_casualty_rank", "top_speeding_makes"]
+    dests = R.scratch_destinations(os.path.join(scratch, "out"), names)
+    complete = _rows(R.report_batch(spark, folder_sources(folder), dests, analyses=names))
+    spark.range(1).selectExpr("'partial' AS x").write.mode("overwrite").csv(dests[names[0]])
+    os.rename(dests[names[1]], os.path.join(scratch, "gone"))
+    stamp = os.path.getmtime(dests[names[2]])
+    assert _rows(R.report_restart(spark, folder_sources(folder), dests, analyses=names)) == complete
+    for name in names:
+        assert spark.read.option("header", "true").csv(dests[name]).count() == complete[name]
+    assert os.path.getmtime(dests[names[2]]) == stamp
+
+
+@pytest.mark.parametrize("second", ["x/y", "/x", "."])
+def test_overlapping_destinations_are_refused(second):
+    names = ["top_alcohol_zip_codes", "top_speeding_makes"]
+    with pytest.raises(R.ReportConfigError):
+        R.check_destinations(dict(zip(names, ["/o/x", f"/o/{second}"])), names, [])
+
+
 def test_restart_ignores_markers_of_other_input(spark, scratch):
     dests = R.scratch_destinations(os.path.join(scratch, "out"))
     state = os.path.join(scratch, "state")

@@ -141,6 +141,24 @@ def test_refuses_destination_holding_input():
     check_destination("/data/out/units", ["/data/crash/units.csv"])
 
 
+@pytest.mark.parametrize(
+    "destination, source",
+    [
+        ("/data/2024", "/data/*/units.csv"),
+        ("/data/2024", "/data/{2023,2024}/units.csv"),
+        ("/data/2024", "/data/202[3-5]/units.csv"),
+        ("crash", os.path.abspath("crash/units.csv")),
+        ("/data//crash/", "/data/old/../crash/units.csv"),
+        ("file:/data/crash", "/data/crash/units.csv"),
+        ("hdfs://nn/data/crash", "/data/crash/units.csv"),
+        ("/data/crash/units/out", "/data/crash/units"),
+    ],
+)
+def test_refuses_inputs_however_they_are_written(destination, source):
+    with pytest.raises(UnsafeDestinationError):
+        check_destination(destination, [source])
+
+
 def test_unsupported_sink_format(spark, scratch):
     with pytest.raises(UnsupportedFormatError):
         write_result(spark.range(1), os.path.join(scratch, "x"), "orc")

@@ -153,6 +153,23 @@ def test_ingest_loads_each_file_once_and_reports_bad_files(spark, scratch):
     assert len(bad) == 1 and bad[0][0].endswith("c.csv") and bad[0][1] == "CHARGE"
 
 
+def test_ingest_reads_wide_files_of_any_name(spark, scratch):
+    incoming = os.path.join(scratch, "in")
+    os.makedirs(incoming)
+    # Made-up charge exports with 70 columns, the needed ones last.
+    names = [f"X{i}" for i in range(65)] + ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE", "CITATION_NBR"]
+    for file, key in (("noext", "1"), ("UP.CSV", "2")):
+        with open(os.path.join(incoming, file), "w", encoding="utf-8") as fh:
+            fh.write(",".join(names) + "\n" + "x," * 65 + f'{key},1,1,"SAID ""NO"", LEFT",C{key}\n\n{"," * 65}{key},2\n')
+    target, rejects, checkpoint = (os.path.join(scratch, p) for p in ("t", "r", "ck"))
+    _run(ingest.start_charge_ingest(spark, incoming, target, rejects, checkpoint))
+    loaded = [tuple(r) for r in ingest.read_loaded(spark, target).orderBy("CRASH_ID", "UNIT_NBR").collect()]
+    assert loaded == [
+        row for k in "12" for row in ((k, "1", "1", 'SAID "NO", LEFT', f"C{k}"), (k, "2", None, None, None))
+    ]
+    assert ingest.read_rejects(spark, rejects).count() == 0
+
+
 def test_state_partitions_setting_is_restored(spark):
     from roadlens.streaming import state_partitions
 
