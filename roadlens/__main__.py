@@ -5,7 +5,7 @@
 
 The choice is a number 1 to 10 (one analysis, in report order) or ``all``.
 Each analysis is written to ``<output>/<analysis name>``; the headline row
-counts are printed. With ``--restart``, a stopped run over the same input is
+counts and the lists of the ranking analyses are printed. With ``--restart``, a stopped run over the same input is
 finished instead of started again. The session is the one ``spark-submit``
 provides (its master, resources and ``spark.checkpoint.dir``).
 """
@@ -18,9 +18,12 @@ import posixpath
 from pyspark.sql import SparkSession
 
 from roadlens.plans import reports
+from roadlens.plans.summaries import HEADLINE_LISTS, headline_list
 from roadlens.session import RECOMMENDED_CONF
 from roadlens.sources import folder_sources
 
+LIST_ROWS = 200  # shown of each list; the written result has them all
+
 
 def parse_args(argv=None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="roadlens", description="Run the crash report.")
@@ -49,6 +52,10 @@ def main(argv=None) -> None:
     else:
         result = reports.report_single(spark, args.choice, sources, destinations, args.output_format, state)
     result.show(len(names), truncate=False)
+    for name in names:
+        if name in HEADLINE_LISTS:
+            written = spark.read.format(args.output_format).options(header="true", escape='"').load(destinations[name])
+            headline_list(name, written).orderBy("position", "label").show(LIST_ROWS, truncate=False)
 
 
 if __name__ == "__main__":

@@ -238,6 +238,10 @@ def analysis_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return S.analysis_headlines(t.units, t.persons, t.charges, t.damages)
 
 
+def ranked_headline_lists(spark: SparkSession, folder: str) -> DataFrame:
+    return S.ranked_headline_lists(_all(spark, folder))
+
+
 # ------------------------------------------------------------ approximate
 
 

@@ -22,19 +22,32 @@ VERSION = "AMENDMENT_VERSION"
 
 
 def latest_amendments(amendments: DataFrame, version: str = VERSION) -> DataFrame:
-    """One amendment per unit key: the highest version, ties by all columns ascending."""
+    """One amendment per unit key: the highest version, ties by the other columns ascending."""
     columns = [c for c in amendments.columns if c != version]
     ranked = amendments.withColumn("__newest_first", -F.col(version).cast("long"))
-    return first_per_key(ranked, UNIT_KEY, ["__newest_first", *columns]).select(*columns)
+    return first_per_key(ranked, UNIT_KEY, ["__newest_first", *columns]).select(*columns, version)
 
 
 def upsert_unit_amendments(clean: DataFrame, amendments: DataFrame, version: str = VERSION) -> DataFrame:
-    """The clean table with every amended unit key replaced by its newest amendment."""
-    newest = latest_amendments(amendments, version).select(*clean.columns)
+    """The clean table with every amended unit key replaced by its newest amendment.
+
+    Where the clean table has a ``version`` column, as :func:`store_upserted`
+    writes it, an amendment older than the row in place changes nothing.
+    """
+    newest = latest_amendments(amendments, version)
+    if version in clean.columns:
+        current = clean.where(F.col(version).isNotNull()).select(*UNIT_KEY, F.col(version).alias("__current"))
+        newest = newest.join(current, UNIT_KEY, "left").where(F.expr(f"__current is null or `{version}` >= __current"))
+    newest = newest.select(*clean.columns)
     untouched = clean.join(newest.select(*UNIT_KEY), UNIT_KEY, "left_anti")
     return untouched.unionByName(newest)
 
 
 def store_upserted(clean: DataFrame, amendments: DataFrame, destination: str, inputs=(), version: str = VERSION) -> str:
-    """Writes the merged table as Parquet to ``destination`` (never one of ``inputs``)."""
+    """Writes the merged table as Parquet to ``destination`` (never one of ``inputs``).
+
+    Each row keeps its version, NULL if never amended, for the next merge.
+    """
+    if version not in clean.columns:
+        clean = clean.withColumn(version, F.lit(None).cast("long"))
     return store_table(upsert_unit_amendments(clean, amendments, version), destination, inputs)

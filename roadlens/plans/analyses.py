@@ -514,14 +514,13 @@ def top_speeding_makes(
     car whose plate state is among the ``states`` states with most charged
     vehicles, whose colour is among the ``colours`` commonest, and whose unit
     key has a licensed driver charged with unsafe speed. The two top lists are
-    bounded by their k and broadcast; the speeding drivers are a semi join on
-    the unit key.
+    bounded by their k and broadcast. The speeding drivers are a semi join on
+    the unit key, done first: few vehicles are left to pick rows of.
     """
-    kept = first_per_key(units.select(*UNIT_KEY, *SPEEDING_ORDER), UNIT_KEY, SPEEDING_ORDER)
-    cars = kept.where(is_car())
+    speeding = matching(units.select(*UNIT_KEY, *SPEEDING_ORDER), licensed_speeding_drivers(persons, charges), UNIT_KEY)
+    cars = first_per_key(speeding, UNIT_KEY, SPEEDING_ORDER).where(is_car())
     cars = matching_top_values(cars, top_offence_states(units, charges, states), "VEH_LIC_STATE_ID", states)
     cars = matching_top_values(cars, top_vehicle_colours(units, colours), "VEH_COLOR_ID", colours)
-    cars = matching(cars, licensed_speeding_drivers(persons, charges), UNIT_KEY)
     counts = cars.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, k, "count", "VEH_MAKE_ID")
 

@@ -21,7 +21,7 @@ from roadlens.functions import (
     is_loose_driver,
     is_normalised_driver,
 )
-from roadlens.operators import first_per_key_all_columns, not_matching
+from roadlens.operators import first_per_key_all_columns, not_matching_distinct
 from roadlens.schema import (
     CHARGES,
     CRASH_KEY,
@@ -250,9 +250,8 @@ EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
 
 
 def _orphans(name: str, child: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
-    lost = not_matching(child.select(*keys), parent.select(*keys).distinct(), keys)
-    per_key = lost.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return per_key.agg(
+    per_key = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return not_matching_distinct(per_key, parent, keys).agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.lit(1)).alias("orphan_keys"),
     ).select(F.lit(name).alias("relation"), "orphan_rows", "orphan_keys")
@@ -261,8 +260,8 @@ def _orphans(name: str, child: DataFrame, parent: DataFrame, keys: list[str]) ->
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows (and distinct keys) that reference no record in the parent table.
 
-    Parents are cut to distinct keys before the anti join, so the bulk-report
-    crash reaches the crash-keyed join as one row.
+    Both sides are cut to one row per key before they meet, so the bulk-report
+    crash reaches the crash-keyed join as one row of each.
     """
     u, p, c, d = (tables[t] for t in (UNITS, PERSONS, CHARGES, DAMAGES))
     return (

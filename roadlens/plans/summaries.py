@@ -257,3 +257,61 @@ ANALYSIS_HEADLINES_SQL = "\nUNION ALL\n".join(
         "severe_insured_crashes": A.SEVERE_INSURED_CRASHES_SQL,
     }.items()
 )
+
+
+# --------------------------------------------------------------------------
+# ranked_headline_lists
+
+
+# Label and measure of the analyses whose answer is a list to be read out.
+HEADLINE_LISTS = {
+    "top_makes_airbag_fatalities": ("VEH_MAKE_ID", "occurrences"),
+    "top_state_male_only_crashes": ("state", "total_accidents"),
+    "makes_by_casualty_rank": ("VEH_MAKE_ID", "total_injury"),
+    "top_ethnicity_per_body_style": ("VEH_BODY_STYL_ID", "top_ethnic_group"),
+    "top_alcohol_zip_codes": ("DRVR_ZIP", "count"),
+    "top_speeding_makes": ("VEH_MAKE_ID", "count"),
+}
+
+
+def headline_list(analysis: str, result: DataFrame) -> DataFrame:
+    """One analysis's result as (analysis, position, label, value).
+
+    Positions start at 1 in rank order. Body styles are not ranked, so theirs
+    is NULL; speeding makes are stated without their counts. ``result`` may
+    also be read back from text, where numbers are strings.
+    """
+    label, measure = HEADLINE_LISTS[analysis]
+    if analysis == "top_ethnicity_per_body_style":
+        placed = result.withColumn("position", F.lit(None).cast("int")).withColumn("value", F.col(measure))
+    else:
+        number = F.col(measure).try_cast("long")
+        placed = with_position(result.withColumn("__n", number), "__n", label)
+        placed = placed.withColumn("value", F.lit(None) if analysis == "top_speeding_makes" else F.col("__n"))
+    return placed.select(
+        F.lit(analysis).alias("analysis"), "position", F.col(label).alias("label"), F.col("value").cast("string")
+    )
+
+
+def ranked_headline_lists(tables) -> DataFrame:
+    """The lists that the report's six ranking analyses give as their answers."""
+    lists = [headline_list(name, A.run_analysis(name, tables)) for name in HEADLINE_LISTS]
+    out = lists[0]
+    for f in lists[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _headline_list_sql(analysis: str) -> str:
+    label, measure = HEADLINE_LISTS[analysis]
+    position = f'CAST(row_number() OVER (ORDER BY "{measure}" DESC NULLS LAST, "{label}" ASC NULLS LAST) AS INTEGER)'
+    value = f'CAST("{measure}" AS VARCHAR)'
+    if analysis == "top_ethnicity_per_body_style":
+        position = "CAST(NULL AS INTEGER)"
+    if analysis == "top_speeding_makes":
+        value = "CAST(NULL AS VARCHAR)"
+    rows = getattr(A, f"{analysis.upper()}_SQL")
+    return f"SELECT '{analysis}' AS analysis, {position} AS position, \"{label}\" AS label, {value} AS value FROM ({rows})"
+
+
+RANKED_HEADLINE_LISTS_SQL = "\nUNION ALL\n".join(_headline_list_sql(name) for name in HEADLINE_LISTS)

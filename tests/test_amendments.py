@@ -27,3 +27,13 @@ def test_tied_versions_pick_by_columns(spark):
         f"CRASH_ID string, UNIT_NBR string, VEH_MAKE_ID string, {VERSION} long",
     )
     assert [tuple(r) for r in upsert_unit_amendments(clean, amendments).collect()] == [("1", "1", "ALPHA")]
+
+
+def test_late_older_amendment_changes_nothing(spark, scratch):
+    schema = "CRASH_ID string, UNIT_NBR string, VEH_MAKE_ID string"
+    clean = spark.createDataFrame([("1", "1", "FORD"), ("2", "1", None)], schema)
+    amend = lambda *rows: spark.createDataFrame(list(rows), f"{schema}, {VERSION} long")
+    first = spark.read.parquet(store_upserted(clean, amend(("1", "1", "NISSAN", 2)), f"{scratch}/v1"))
+    late = amend(("1", "1", "TOYOTA", 1), ("3", "1", "KIA", 1))
+    second = spark.read.parquet(store_upserted(first, late, f"{scratch}/v2"))
+    assert {tuple(r) for r in second.collect()} == {("1", "1", "NISSAN", 2), ("2", "1", None, None), ("3", "1", "KIA", 1)}

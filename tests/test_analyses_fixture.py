@@ -7,6 +7,7 @@ from helpers import as_multiset, normalise_rows
 from fixture_tables import EXPECTED, RANKED, write_fixture_csv
 
 from roadlens.plans import analyses as A
+from roadlens.plans import summaries as S
 from roadlens.sources import CrashTables, TableSource
 
 
@@ -45,3 +46,13 @@ def test_dead_count_text_is_exact_in_first_analysis(tables):
 def test_unknown_analysis_name_is_rejected(tables):
     with pytest.raises(KeyError):
         A.run_analysis("analytics_11", tables)
+
+
+def test_headline_lists_state_each_answer_in_order(tables):
+    expected = set()
+    for name in S.HEADLINE_LISTS:
+        for position, (label, value) in enumerate(EXPECTED[name], 1):
+            ranked = name != "top_ethnicity_per_body_style"
+            stated = None if name == "top_speeding_makes" or value is None else str(value)
+            expected.add((name, position if ranked else None, label, stated))
+    assert {tuple(r) for r in S.ranked_headline_lists(tables).collect()} == expected
