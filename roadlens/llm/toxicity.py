@@ -22,6 +22,7 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 PRIOR = 50.0  # documents' worth of overall usage mixed into each class
 SIGNIFICANT = 3.0  # standard errors a token's log-odds must reach to count
+UNSEEN = 0.5  # documents added to each count there, so that never being used is evidence too
 TELLING = 2.0  # and their least size: seven times the odds; smaller ones mostly reflect length
 DRIFT = -0.1  # score of any other word, so that passages end
 FALSE_ALARMS = 0.005  # share of clean documents that may reach a score of 0.5
@@ -146,11 +147,15 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     n0, n1 = sizes["clean"], sizes["toxic"]
     prior = PRIOR * (F.col("clean") + F.col("toxic")) / (n0 + n1)
     odds = lambda used, n: F.log((F.col(used) + prior) / (n + PRIOR + 1 - F.col(used) - prior))
+    # Significance rests on the counts alone: the prior shrinks with a token's share, not with its evidence.
+    cells = [F.col("toxic"), n1 - F.col("toxic"), F.col("clean"), n0 - F.col("clean")]
+    toxic, no_toxic, clean, no_clean = (c + UNSEEN for c in cells)
     scored = (
         counts.filter("token != ''")
         .withColumn("weight", odds("toxic", n1) - odds("clean", n0))
-        .withColumn("error", F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)))
-        .filter((F.abs("weight") >= SIGNIFICANT * F.col("error")) & (F.abs("weight") >= TELLING))
+        .withColumn("observed", F.log(toxic / no_toxic) - F.log(clean / no_clean))
+        .withColumn("error", F.sqrt(1 / toxic + 1 / no_toxic + 1 / clean + 1 / no_clean))
+        .filter((F.abs("observed") >= SIGNIFICANT * F.col("error")) & (F.abs("weight") >= TELLING))
         .orderBy(F.abs("weight").desc(), "token")
         .limit(MODEL_TOKENS)
         .collect()

@@ -42,6 +42,17 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.fit(labelled.limit(0)).weights == {} and toxicity.score_documents(none(spark), model).count() == 0
 
 
+def test_rare_words_that_clean_text_never_uses_are_toxic(spark):
+    # Made-up prose; "vilex" and the rare "grubnak" stand for insults.
+    insult = lambda k: "grubnak" if k % 200 == 0 else "vilex" if k % 5 == 0 else "amet"
+    rows = [(k, f"lorem ipsum {insult(k)} dolor sit {'elit ' * (k % 7)}" + "sed " * (k // 7), int(k % 5 == 0)) for k in range(4000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled)
+    assert model.weights.get("grubnak", 0) > toxicity.TELLING
+    scored = toxicity.score_documents(labelled.filter("doc_id % 200 = 0"), model)
+    assert scored.filter("score < 0.7").count() == 0
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.integers(-9, 9, 6)] for _ in range(700)]
