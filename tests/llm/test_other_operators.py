@@ -67,6 +67,37 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.top_k(table.limit(0), table, 7).count() == 0
 
 
+def test_vector_search_skips_subtrees_and_splits_large_ones(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = np.array([[900.0, 0, 0], [0, 900, 0], [0, 0, 900]])
+    near = vector_search.reachable(centres, np.full(3, 10.0), centres, np.full(3, 800_000.0))
+    assert near.tolist() == np.eye(3, dtype=bool).tolist()
+    assert vector_search.parts_of(np.array([1000, 10, 0, 14])).tolist() == [4, 1, 0, 1]
+
+    # Clusters far apart, and a third of all vectors equal.
+    vectors = np.array([centres[k % 3] + rng.integers(-5, 6, 3) if k % 3 else centres[0] for k in range(900)])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    largest, searched, search = [], [], vector_search._search_parts
+
+    def counted(rows, k):
+        largest.append(rows.filter("least is null").groupBy("part").count().agg(F.max("count")).first()[0])
+        searched.append(rows.filter("least is not null").count())
+        return search(rows, k)
+
+    monkeypatch.setattr(vector_search, "_search_parts", counted)
+    found = {tuple(r) for r in vector_search.top_k(table, table.filter("vec_id % 20 = 0"), 5).collect()}
+    expected = set()
+    for q in range(0, 900, 20):
+        scores = sorted((-float(vectors[q] @ v), k) for k, v in enumerate(vectors) if k != q)[:5]
+        expected |= {(q, r + 1, k, -s) for r, (s, k) in enumerate(scores)}
+    assert found == expected
+    assert max(largest) < 60 and sum(searched) < 45 * vector_search.ROUTERS
+
+    monkeypatch.setattr(vector_search, "PART", 1)  # leaves some parts empty
+    few = table.filter("vec_id < 60")
+    assert vector_search.top_k(few, few, 5).count() == 300
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "<|im_end|>"), (None, None)]  # made up for the test
     rows = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for t in range(n)]
