@@ -1,9 +1,9 @@
 """Removal of long passages that an earlier document already has.
 
 A byte goes when it lies in a string of ``length`` bytes that also starts in a
-document with a smaller id. Whether it does is read from suffix arrays: in
-suffix order, the previous and the next suffix of an earlier document give the
-longest earlier match of each position.
+document with a smaller id. How much longer the match is doesn't matter, so
+suffixes are sorted by their first ``length`` bytes only, and each looks up the
+earliest document among those that begin alike.
 
 No suffix array of the whole corpus is needed. Every window of ``length`` bytes
 is named by the smallest hash among its 16-byte strings. Equal windows have
