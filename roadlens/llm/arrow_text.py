@@ -49,3 +49,26 @@ def split_at_spaces(text: str, size: int) -> list[str]:
         at = cut
     pieces.append(text[at:])
     return pieces
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text starts (with the end of the last)."""
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8)[starts[0] : starts[-1]] if data else np.zeros(0, np.uint8)
+    return data, starts - starts[0]
+
+
+def text_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts that :func:`flat_bytes` takes apart, as an Arrow column."""
+    return pa.Array.from_buffers(
+        pa.string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    )
+
+
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are spaces, tabs or line breaks (0x20 and 0x09 to 0x0D)."""
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, chat, exact_dedup, jaccard_join, packing, sharding, substring_dedup, token_counts, toxicity, vector_search
+from roadlens.llm import (
+    bpe, chat, exact_dedup, fill_middle, jaccard_join, packing, periodic_runs, sharding, substring_dedup, token_counts,
+    toxicity, vector_search,
+)
 from roadlens.llm.arrow_text import tokenizer_file
 
 TOXIC_FROM = 0.7
@@ -116,3 +119,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its parts, and digests of it and of the text restored."""
+    made = fill_middle.restore_texts(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the most repetitive one, and digests of all and of what they leave."""
+    empty = F.struct(*(F.lit(None).cast("long").alias(c) for c in ("start", "length", "period")))
+    more = lambda best, run: best["period"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.aggregate("runs", empty, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return periodic_runs.collapse_runs(docs).withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
