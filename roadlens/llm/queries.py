@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import (
     bpe, chat, exact_dedup, fill_middle, jaccard_join, packing, periodic_runs, sharding, substring_dedup, token_counts,
-    toxicity, vector_search,
+    toxicity, vector_links, vector_search,
 )
 from roadlens.llm.arrow_text import tokenizer_file
 
@@ -144,3 +144,9 @@ def periodic_stretches(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors each one nearly equals, the group it belongs to, and the one of each group that stays."""
+    found = vector_links.link_near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
