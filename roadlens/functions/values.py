@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from roadlens.functions.predicates import col_of
 
 # Text that, trimmed of spaces, is an optional sign followed by decimal digits.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 # First run of ASCII digits anywhere in a rating such as 'DAMAGED 7 HIGHEST'.
 _DIGIT_RUN = "[0-9]+"
 

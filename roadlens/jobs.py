@@ -2,25 +2,36 @@
 
 The folder holds ``units``, ``primary_person``, ``charges`` and ``damages``
 stored as ``<folder>/<table>.parquet`` (see :func:`roadlens.sources.folder_sources`
-for text exports). Every job reads whole tables and returns a lazy DataFrame;
-nothing is collected on the driver.
+for text exports). Every job reads whole tables and returns a DataFrame; only
+results of a few rows are ever collected on the driver.
+
+Jobs that store a table take its ``destination``. Without one it has a fixed
+place for each input folder under the session's state folder, where a new run
+replaces what the last one stored.
 """
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import analyses as A
 from roadlens.plans import approx as X
 from roadlens.plans import audits as U
+from roadlens.plans import collisions as V
 from roadlens.plans import derived as D
 from roadlens.plans import quality as Q
+from roadlens.plans import odds as O
+from roadlens.plans import publishing as P
 from roadlens.plans import reports as R
 from roadlens.plans import steps as T
 from roadlens.plans import summaries as S
 from roadlens.schema import CHARGES, DAMAGES, PERSONS, UNITS
 from roadlens.schema import REQUIRED_COLUMNS
-from roadlens.sources import CrashTables, TableSource, folder_sources, load_table, store_table
+from roadlens.session import state_folder
+from roadlens.sources import CrashTables, folder_sources, load_table, read_result, replace_table
 from roadlens.sources import sink_csv as write_csv
 from roadlens.sources import sink_parquet as write_parquet
 from roadlens.sources.catalog import read_csv, read_parquet
@@ -144,15 +155,30 @@ def crashes_without_property_damage(spark: SparkSession, folder: str) -> DataFra
     return D.crashes_without_property_damage(_units(spark, folder), _damages(spark, folder))
 
 
-def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    """Writes ``df`` as Parquet to a fresh folder of this run and reads it back."""
-    inputs = [s.path for s in folder_sources(folder).values()]
-    return spark.read.parquet(store_table(df, R.new_run_folder(spark, name), inputs))
+def _inputs(folder: str) -> list[str]:
+    return [s.path for s in folder_sources(folder).values()]
+
+
+def _place(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job keeps what it makes of ``folder`` unless told otherwise."""
+    return posixpath.join(state_folder(spark), "tables", name, hashlib.sha256(folder.encode()).hexdigest()[:16])
+
 
+def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame, destination: str | None) -> DataFrame:
+    """Stores ``df`` as the newest version of a table and reads it back."""
+    return replace_table(df, destination or _place(spark, folder, name), _inputs(folder))
 
-def unit_person_wide(spark: SparkSession, folder: str) -> DataFrame:
+
+def unit_person_wide(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """The wide person-vehicle table, stored as Parquet."""
-    return _stored(spark, folder, "unit-person-wide", D.unit_person_wide(_units(spark, folder), _persons(spark, folder)))
+    wide = D.unit_person_wide(_units(spark, folder), _persons(spark, folder))
+    return _stored(spark, folder, "unit-person-wide", wide, destination)
+
+
+def publish_clean_crash_tables(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Stores the publishable crash tables, and counts what was set aside per key."""
+    place = destination or _place(spark, folder, "published")
+    return P.publish_clean_crash_tables(spark, _all(spark, folder), place, _inputs(folder))
 
 
 # ------------------------------------------------------------ data quality
@@ -182,14 +208,14 @@ def person_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.person_key_conflicts(_persons(spark, folder))
 
 
-def dedup_units(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_units(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """The clean units table, stored as Parquet."""
-    return _stored(spark, folder, "clean-units", Q.dedup_units(_units(spark, folder)))
+    return _stored(spark, folder, "clean-units", Q.dedup_units(_units(spark, folder)), destination)
 
 
-def dedup_persons(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_persons(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """The clean person table, stored as Parquet."""
-    return _stored(spark, folder, "clean-persons", Q.dedup_persons(_persons(spark, folder)))
+    return _stored(spark, folder, "clean-persons", Q.dedup_persons(_persons(spark, folder)), destination)
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,10 +233,34 @@ def driver_role_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ summaries
 
 
-def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+def crash_summary(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """The per-crash fact table, stored as Parquet."""
     t = _all(spark, folder)
-    return _stored(spark, folder, "crash-summary", S.crash_summary(t.units, t.persons, t.charges, t.damages))
+    facts = S.crash_summary(t.units, t.persons, t.charges, t.damages)
+    return _stored(spark, folder, "crash-summary", facts, destination)
+
+
+# ------------------------------------------------------------ studies
+
+
+def two_vehicle_collision_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return V.two_vehicle_collision_matrix(_units(spark, folder))
+
+
+def driver_death_odds(spark: SparkSession, folder: str) -> DataFrame:
+    return O.driver_death_odds(_units(spark, folder), _persons(spark, folder))
+
+
+def make_airbag_failure_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return O.make_airbag_failure_ratio(_units(spark, folder), _persons(spark, folder))
+
+
+def charged_vehicle_share_by_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    return S.charged_vehicle_share_by_body_style(_units(spark, folder), _charges(spark, folder))
+
+
+def offences_charged_together(spark: SparkSession, folder: str) -> DataFrame:
+    return U.offences_charged_together(_charges(spark, folder))
 
 
 def state_offence_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +347,7 @@ def sink_csv(spark: SparkSession, folder: str) -> DataFrame:
     source = folder_sources(folder)[CHARGES]
     dest = R.new_run_folder(spark, "sink-csv")
     write_csv(load_table(spark, folder, CHARGES), dest, inputs=[source.path])
-    return read_csv(spark, TableSource(dest, "csv"))
+    return read_result(spark, dest)
 
 
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +355,7 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     source = folder_sources(folder)[DAMAGES]
     dest = R.new_run_folder(spark, "sink-parquet")
     write_parquet(load_table(spark, folder, DAMAGES), dest, inputs=[source.path])
-    return read_parquet(spark, TableSource(dest, "parquet"))
+    return read_result(spark, dest, "parquet")
 
 
 # ------------------------------------------------------------ reports

@@ -77,7 +77,7 @@ def approx_model_year_quartiles(units: DataFrame, accuracy: int = QUARTILE_ACCUR
     year = F.trim("VEH_MOD_YEAR")
     years = (
         first_per_key_all_columns(units, UNIT_KEY)
-        .where(year.rlike("^[0-9]+$"))
+        .where(year.rlike(r"\A[0-9]+\z"))
         .select("VEH_MAKE_ID", year.try_cast("int").alias("year"))
         .where(F.col("year").isNotNull())
     )

@@ -107,3 +107,48 @@ SELECT v.VEH_HNR_FL, c.CRASH_ID IS NOT NULL AS leaving_scene_charge, count(*) AS
 FROM v LEFT JOIN c USING (CRASH_ID, UNIT_NBR)
 GROUP BY 1, 2
 """
+
+
+def offences_charged_together(charges: DataFrame) -> DataFrame:
+    """Pairs of offences charged against one person, and how strongly one foretells the other.
+
+    Offences are normalised wordings; NULL, empty text and ``NA`` are none. One
+    row per ordered pair that at least one person has: the ``persons`` with both,
+    their ``share`` of the persons with the first offence, and the ``lift`` of that
+    share over the second offence's frequency among all persons.
+    """
+    offences = (
+        charges.select(*PERSON_KEY, charge_wording().alias("offence")).where(~F.col("offence").isin("", "NA")).distinct()
+    )
+    frequency = offences.groupBy("offence").agg(F.count(F.lit(1)).alias("n"))
+    everyone = offences.select(*PERSON_KEY).distinct().agg(F.count(F.lit(1)).alias("everyone"))
+    pairs = (
+        offences.join(offences.withColumnRenamed("offence", "other_offence"), PERSON_KEY)
+        .where("offence != other_offence")
+        .groupBy("offence", "other_offence")
+        .agg(F.count(F.lit(1)).alias("persons"))
+    )
+    share = F.col("persons") / F.col("n")
+    return (
+        pairs.join(frequency, "offence")
+        .join(frequency.select(F.col("offence").alias("other_offence"), F.col("n").alias("other_n")), "other_offence")
+        .join(F.broadcast(everyone))  # one row
+        .select(
+            "offence", "other_offence", "persons", share.alias("share"),
+            (share * F.col("everyone") / F.col("other_n")).alias("lift"),
+        )
+    )
+
+
+OFFENCES_CHARGED_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR,
+                  upper(trim(regexp_replace(CHARGE, '[\\s\\x{00A0}]+', ' ', 'g'))) AS offence
+           FROM charges),
+k AS (SELECT * FROM o WHERE offence NOT IN ('', 'NA')),
+n AS (SELECT offence, count(*) AS n FROM k GROUP BY offence)
+SELECT a.offence, b.offence AS other_offence, count(*) AS persons, count(*) / any_value(x.n) AS share,
+       count(*) / any_value(x.n) / (any_value(y.n) / (SELECT count(*) FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM k))) AS lift
+FROM k a JOIN k b USING (CRASH_ID, UNIT_NBR, PRSN_NBR) JOIN n x ON x.offence = a.offence JOIN n y ON y.offence = b.offence
+WHERE a.offence <> b.offence
+GROUP BY a.offence, b.offence
+"""

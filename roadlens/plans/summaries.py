@@ -315,3 +315,29 @@ def _headline_list_sql(analysis: str) -> str:
 
 
 RANKED_HEADLINE_LISTS_SQL = "\nUNION ALL\n".join(_headline_list_sql(name) for name in HEADLINE_LISTS)
+
+
+# --------------------------------------------------------------------------
+# charged_vehicle_share_by_body_style
+
+
+def charged_vehicle_share_by_body_style(units: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per body style, as stored: vehicles, and the share of them with any charge.
+
+    One row per unit key counts, the first comparing all columns. Any charges
+    row on the unit key makes it a charged vehicle.
+    """
+    styles = first_per_key_all_columns(units, UNIT_KEY).select(*UNIT_KEY, "VEH_BODY_STYL_ID")
+    charged = charges.select(*UNIT_KEY).distinct().withColumn("_charged", F.lit(1))
+    return (
+        styles.join(charged, UNIT_KEY, "left")
+        .groupBy("VEH_BODY_STYL_ID")
+        .agg(F.count(F.lit(1)).alias("vehicles"), (F.count("_charged") / F.count(F.lit(1))).alias("charged_share"))
+    )
+
+
+CHARGED_VEHICLE_SHARE_BY_BODY_STYLE_SQL = f"""
+SELECT VEH_BODY_STYL_ID, count(*) AS vehicles, count(c.CRASH_ID) / count(*) AS charged_share
+FROM ({DEDUP_UNITS_SQL}) u LEFT JOIN (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM charges) c USING (CRASH_ID, UNIT_NBR)
+GROUP BY VEH_BODY_STYL_ID
+"""

@@ -9,6 +9,7 @@ from roadlens.sources.catalog import (
     check_format,
     folder_sources,
     load_table,
+    read_result,
     read_table,
 )
 from roadlens.sources.sinks import (
@@ -21,11 +22,13 @@ from roadlens.sources.sinks import (
     store_table,
     write_result,
 )
+from roadlens.sources.slots import SwitchedFolder, replace_table
 
 __all__ = [
     "FORMATS",
     "MAX_RECORDS_PER_FILE",
     "CrashTables",
+    "SwitchedFolder",
     "TableSource",
     "UnsafeDestinationError",
     "UnsupportedFormatError",
@@ -35,7 +38,9 @@ __all__ = [
     "folder_sources",
     "load_table",
     "overlap",
+    "read_result",
     "read_table",
+    "replace_table",
     "sink_csv",
     "sink_parquet",
     "store_table",

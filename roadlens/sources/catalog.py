@@ -72,6 +72,13 @@ def read_parquet(spark: SparkSession, source: TableSource) -> DataFrame:
     return spark.read.options(**source.options).parquet(source.path)
 
 
+def read_result(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Reads what the sinks wrote. Their text files are small, so values may hold line breaks."""
+    if check_format(fmt) == "parquet":
+        return read_parquet(spark, TableSource(path, fmt))
+    return read_csv(spark, TableSource(path, fmt, options={"multiLine": "true"}))
+
+
 def as_strings(df: DataFrame, columns: list[str]) -> DataFrame:
     """Casts ``columns`` to string, leaving every other column as it is."""
     wanted = set(columns)
