@@ -72,3 +72,13 @@ def text_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
 def is_white_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are spaces, tabs or line breaks (0x20 and 0x09 to 0x0D)."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end. A word never goes over the end of a text."""
+    inside = ~is_white_space(data)
+    first = np.append(True, ~inside[:-1]) if len(data) else inside
+    first[starts[:-1][starts[:-1] < len(data)]] = True
+    opens = np.flatnonzero(inside & first)
+    closes = np.flatnonzero(inside & np.append(first[1:] | ~inside[1:], True)) + 1 if len(data) else opens
+    return opens, closes

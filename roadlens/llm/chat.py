@@ -77,25 +77,30 @@ def _maximal(placed: DataFrame) -> DataFrame:
 
 
 def format_chats(turns: DataFrame, start: str = START, end: str = END) -> DataFrame:
-    """Each maximal conversation as training text, in parts of at most 1024 turn numbers.
+    """Each maximal conversation as one training text.
 
-    Returns ``conv_id``, ``part`` (from 0), ``n_turns`` and ``n_copies`` of the
-    conversation, and ``text``. A marker that a speaker typed is broken by a
-    space after its first character, so it cannot end or begin a turn. A missing
-    role becomes ``unknown`` and a missing text is empty.
+    Returns ``conv_id``, ``n_turns`` and ``n_copies`` of the conversation, and
+    ``text``. A marker that a speaker typed, in a text or in a role, is broken by
+    a space after its first character, so it cannot end or begin a turn. Line
+    breaks in roles become spaces. A missing role becomes ``unknown`` and a
+    missing text is empty. Long conversations are joined part by part.
     """
     placed = _placed(turns)
-    safe = F.coalesce("text", F.lit(""))
-    for marker in (start, end):
-        safe = F.replace(safe, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
-    line = F.concat(F.lit(start), F.coalesce("role", F.lit("unknown")), F.lit("\n"), safe, F.lit(end + "\n"))
+
+    def safe(column: Column) -> Column:
+        for marker in (start, end):
+            column = F.replace(column, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+        return column
+
+    role = F.translate(safe(F.coalesce("role", F.lit("unknown"))), "\r\n", "  ")
+    line = F.concat(F.lit(start), role, F.lit("\n"), safe(F.coalesce("text", F.lit(""))), F.lit(end + "\n"))
     kept = _maximal(placed).select(F.col("conv_id").alias("_conv"), "n_turns", "n_copies")
+    joined = lambda order, text: F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
     return (
         placed.join(kept, F.col("conv_id").eqNullSafe(F.col("_conv")))
+        .withColumn("line", line)
         .groupBy("conv_id", "part", "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
-        .select(
-            "conv_id", F.col("part").cast("int").alias("part"), "n_turns", "n_copies",
-            F.array_join(F.col("lines.line"), "").alias("text"),
-        )
+        .agg(joined("place", "line").alias("text"))
+        .groupBy("conv_id", "n_turns", "n_copies")
+        .agg(joined("part", "text").alias("text"))
     )

@@ -84,8 +84,5 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         & (digest(normalised(F.col(text_col))) == F.col("_dropped_sha")),
         "left_anti",
     )
-    return (
-        left.withColumn("_content", F.xxhash64(key))
-        .dropDuplicates([id_col, "_content"])
-        .drop("_content")
-    )
+    content = "_content" + "_" * max(len(c) for c in docs.columns)  # longer than any column of the table
+    return left.withColumn(content, F.xxhash64(key)).dropDuplicates([id_col, content]).drop(content)

@@ -11,28 +11,27 @@ numbers for any corpus, and Spark gives each document its place by its rank.
 from __future__ import annotations
 
 import bisect
-import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.arrow_text import byte_slices, flat_bytes, is_white_space, text_array, texts_of, word_spans
 from roadlens.llm.numbering import number_within
 
-CACHED_CHUNKS = 400_000
-NOT_SPACE_TO_ALL = re.compile("[\x1c-\x1f]")  # str.split() takes these for white space
+CACHED_WORDS = 400_000
 
 
-class ChunkEncoder(dict):
-    """Token ids, as little-endian 32-bit bytes, of the stretches between white space.
+class WordEncoder(dict):
+    """Token ids, as little-endian 32-bit bytes, of words as UTF-8 bytes.
 
-    For tokenizers that drop white space and never look across it. Stretches
-    are encoded once and kept, up to ``CACHED_CHUNKS`` of them.
+    For tokenizers that drop white space and never look across it. Words are
+    encoded once and kept, up to ``CACHED_WORDS`` of them.
     """
 
     def __init__(self, file: str):
@@ -43,25 +42,37 @@ class ChunkEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def _encode(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) > CACHED_CHUNKS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > CACHED_WORDS:
             self.clear()
-        if chunk[-1] in ".," and chunk[-2:-1].isalpha():
-            found = self[chunk[:-1]] + self[chunk[-1]]  # letters and marks are always apart
-        elif chunk.isascii() and chunk.isalpha() and not chunk.islower():
-            found = self[chunk.lower()]
+        # Between ASCII letters and a full stop or comma the tokenizer always cuts; case is always dropped.
+        if word[-1:] in (b".", b",") and word[:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha() and not word.islower():
+            found = self[word.lower()]
         else:
-            found = self._encode(chunk)
-        self[chunk] = found
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
+        self[word] = found
         return found
 
-    def ids(self, text: str) -> bytes:
-        chunks = re.split("[ \n\t\r]+", text) if NOT_SPACE_TO_ALL.search(text) else text.split()
-        return b"".join([self[c] for c in chunks if c])
+    def encode(self, texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's ids start and end, in bytes.
+
+        Each different word of the texts is looked up once.
+        """
+        data, starts = flat_bytes(texts)
+        opens, closes = word_spans(data, starts)
+        letters = data[~is_white_space(data)]
+        words = text_array(letters, np.concatenate([[0], np.cumsum(closes - opens)])).cast(pa.binary())
+        coded = words.dictionary_encode()
+        found = [self[w] for w in coded.dictionary.to_pylist()]
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        which = coded.indices.to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        first = np.cumsum(sizes) - sizes
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(first[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])]
+        return memoryview(ids).cast("B"), 4 * ends[np.searchsorted(opens, starts)]
 
 
 def token_pieces(
@@ -75,33 +86,38 @@ def token_pieces(
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def pieces(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
-        for part in parts:
-            rows = []
-            for key, text in zip(part["id"], part["text"]):
-                ids = encoder.ids(text or "") + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    cut = ids[at : at + 4 * capacity]
-                    rows.append((key, k, at // 4, len(cut) // 4, zlib.crc32(cut)))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"]).astype(
-                {"id": part["id"].dtype}
-            )
+        for batch in batches:
+            texts = texts_of(batch, "text")
+            for first, to in byte_slices(texts):
+                ids, edges = encoder.encode(texts[first:to])
+                rows = []
+                for row, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist()), first):
+                    for k, at in enumerate(range(a, b + 1, 4 * capacity)):
+                        last = at + 4 * capacity > b
+                        cut = ids[at : min(b, at + 4 * capacity)]
+                        rows.append((row, k, (at - a) // 4, len(cut) // 4 + last, zlib.crc32(end, zlib.crc32(cut)) if last else zlib.crc32(cut)))
+                row, *values = (np.array(c, np.int64) for c in zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), pa.array(values[0], pa.int32()), *map(pa.array, values[1:])],
+                    names=["id", "piece", "start", "length", "ids_crc32"],
+                )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(
+    return rows.mapInArrow(
         pieces, f"id {kind}, piece int, start long, length long, ids_crc32 long"
     ).withColumnRenamed("id", id_col)
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _encoder(file: str) -> ChunkEncoder:
+def _encoder(file: str) -> WordEncoder:
     """One encoder for all tasks of a Python worker, so that they share what it has seen."""
     if file not in _ENCODERS:
-        _ENCODERS[file] = ChunkEncoder(file)
+        _ENCODERS[file] = WordEncoder(file)
     return _ENCODERS[file]
 
 

@@ -19,22 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.arrow_text import byte_slices, flat_bytes, is_white_space, text_array, texts_of
+from roadlens.llm.arrow_text import byte_slices, flat_bytes, is_white_space, text_array, texts_of, word_spans
 
 MIN_REPEATS = 3
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
-def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start and end. A word never goes over the end of a text."""
-    inside = ~is_white_space(data)
-    first = np.append(True, ~inside[:-1]) if len(data) else inside
-    first[starts[:-1][starts[:-1] < len(data)]] = True
-    opens = np.flatnonzero(inside & first)
-    closes = np.flatnonzero(inside & np.append(first[1:] | ~inside[1:], True)) + 1 if len(data) else opens
-    return opens, closes
-
-
 def _codes(data: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
     """A number for every word, the same for equal words only."""
     letters = data[~is_white_space(data)]
@@ -169,7 +159,7 @@ def collapse_runs(
             whole = texts_of(batch, "text")
             for at, to in byte_slices(whole):
                 data, starts = flat_bytes(whole[at:to])
-                opens, closes = _words(data, starts)
+                opens, closes = word_spans(data, starts)
                 text = np.searchsorted(starts, opens, side="right") - 1
                 runs = _runs_of_texts(_codes(data, opens, closes), text, min_length)
                 depth = np.zeros(len(opens) + 1, np.int64)

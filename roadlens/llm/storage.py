@@ -4,10 +4,36 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.session import state_folder
 
+# Folders that operators have filled in this process and may still read.
+_MADE: list[str] = []
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that this run has made, wherever it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def discard_intermediate(spark: SparkSession) -> None:
+    """Deletes what operators have stored since the last call, for steps whose results are written.
+
+    DataFrames that such operators returned can't be read any more. What is
+    stored from now on goes to folders of its own, to be deleted by the next call.
+    """
+    while _MADE:
+        discard(spark, _MADE.pop())
+    _new_state_folder(spark)
+
+
+def _new_state_folder(spark: SparkSession) -> str:
+    folder = state_folder(spark)  # also directs checkpoints to a new folder
+    _MADE.append(spark.sparkContext.getCheckpointDir())
+    return folder
+
 
 def stored_by(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` written once, compressed and bucketed by ``key``, and read again.
@@ -17,11 +43,13 @@ def stored_by(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     name = f"stored_{uuid.uuid4().hex}"
+    folder = f"{_new_state_folder(spark)}/{name}"
+    _MADE.append(folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         rows.write.format("parquet")
         .option("compression", "zstd")
-        .option("path", f"{state_folder(spark)}/{name}")
+        .option("path", folder)
         .bucketBy(parts, key)
         .saveAsTable(name)
     )

@@ -29,8 +29,9 @@ from roadlens.llm.components import components
 BLOCK = 8  # coordinates in a block
 SAMPLE = 32_768  # vectors that boxes are learned from; the number of boxes never changes a result
 PER_BOX = 64  # sampled vectors that a box holds at least
-CHUNK = 8_192  # vectors of a box on either side of a tile, about
-SLAB = 512  # vectors compared with a chunk at once
+CHUNK = 16_384  # vectors of a box on either side of a tile, about
+SLAB, SPAN = 256, 4_096  # vectors compared at once with so many others
+BOXES = 32  # boxes of a block at least, if the sample allows
 UNITS = 1_024  # whole steps between 0 and 1: squared distances of blocks are then exact in 32-bit floats
 
 
@@ -43,21 +44,17 @@ class Space:
         self.blocks = [slice(at, min(at + BLOCK, size)) for at in range(0, size, BLOCK)]
         # Each coordinate of a difference is rounded by little more than one step.
         reach = UNITS * np.sqrt(2 - 2 * min_cosine) + 1.2 * np.sqrt(size)
-        self.shares = [np.floor(reach**2 * (b.stop - b.start) / size) for b in self.blocks]
+        self.shares = [np.float32(np.floor(reach**2 * (b.stop - b.start) / size)) for b in self.blocks]
 
     def rotated(self, unit: np.ndarray) -> np.ndarray:
         """Whole coordinates. Every step adds whole numbers, so a vector gets the same ones in any task."""
         return np.rint(np.rint(unit * 2**20) @ self._turned / (2**36 // UNITS)).astype(np.float32)
 
-    def apart(self, block: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which rows of ``a`` and ``b`` are farther apart in a block than its share."""
-        a, b = a[:, self.blocks[block]], b[:, self.blocks[block]]
-        return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T) > self.shares[block]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
-    return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
+    def sides(self, block: int, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Matrices whose product (first by second transposed) holds the squared distances in a block."""
+        x = turned[:, self.blocks[block]]
+        squares, ones = (x * x).sum(1, keepdims=True), np.ones((len(x), 1), np.float32)
+        return np.hstack([-2 * x, squares, ones]), np.hstack([x, ones, squares])
 
 
 @dataclass
@@ -104,10 +101,10 @@ class Boxes:
 
 
 def _learn_boxes(space: Space, sample: np.ndarray, total: int) -> list[Boxes]:
-    """Boxes for every block, cut so that a tile holds about two chunks of the ``total`` vectors."""
+    """Boxes for every block, with chunks such that a tile holds about two of them of the ``total`` vectors."""
     found, tiles = [], 0
     for block, share in zip(space.blocks, space.shares):
-        boxes = Boxes.cut(sample[:, block], len(sample) * CHUNK / total)
+        boxes = Boxes.cut(sample[:, block], len(sample) * min(1 / BOXES, CHUNK / total))
         _, box, _ = boxes.reached(sample[:, block], share)
         rows = np.bincount(box, minlength=len(boxes.low)) * total / len(sample)
         boxes.chunks = np.maximum(1, np.ceil(rows / CHUNK)).astype(np.int64)
@@ -140,52 +137,81 @@ def _join(groups: np.ndarray, node: int, others: np.ndarray) -> None:
         groups[np.isin(groups, np.append(mine, groups[node]))] = least
 
 
+def _pairs_to_compare(within: bool, side: np.ndarray, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns of a tile that hold every pair once, if at least one of the two is in its own box."""
+    one, other = ~side, side | within
+    return [(np.flatnonzero(one & own), np.flatnonzero(other)), (np.flatnonzero(one & ~own), np.flatnonzero(other & own))][
+        : 1 if within else 2
+    ]
+
+
 def _links_of_tile(
     space: Space, block: int, min_cosine: float, within: bool, side: np.ndarray, own: np.ndarray, copies: np.ndarray,
     unit: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per row of a tile its links, and the first row that they lead to. Rows come in the order of their ids."""
     turned = space.rotated(unit)
+    left, right = space.sides(block, turned)
     links, groups = np.zeros(len(unit), np.int64), np.arange(len(unit))
-    one, other = np.flatnonzero(~side), np.flatnonzero(side | within)
-    for at in range(0, len(one), SLAB):
-        rows = one[at : at + SLAB]
-        near = ~space.apart(block, turned[rows], turned[other])
-        near &= own[rows][:, None] | own[other]
-        if within:
-            near &= rows[:, None] < other
-        rows, columns = rows[near.any(1)], other[near.any(0)]
-        near = near[near.any(1)][:, near.any(0)]
-        for earlier in range(block):
-            near &= space.apart(earlier, turned[rows], turned[columns])
-        near &= unit[rows] @ unit[columns].T >= min_cosine
-        links[rows] += near @ copies[columns]
-        links[columns] += copies[rows] @ near
-        for row, linked in zip(rows, near):
-            if linked.any():
-                _join(groups, row, columns[linked])
+    for ones, others in _pairs_to_compare(within, side, own):
+        facing = np.ascontiguousarray(right[others].T)
+        for at in range(0, len(ones), SLAB):
+            for to in range(0, len(others), SPAN):
+                rows, columns = ones[at : at + SLAB], others[to : to + SPAN]
+                near = left[rows] @ facing[:, to : to + SPAN] <= space.shares[block]
+                if np.count_nonzero(near) < near.size // 64:
+                    # Mostly strangers that are close in this block alone: cleared one by one, with room for rounding.
+                    row, column = np.divmod(np.flatnonzero(near), near.shape[1])
+                    cosines = np.einsum("ij,ij->i", unit[rows[row]], unit[columns[column]])
+                    near[row, column] = cosines >= min_cosine - 1e-9
+                if not near.any():
+                    continue
+                row_near, column_near = near.any(1), near.any(0)
+                rows, columns, near = rows[row_near], columns[column_near], near[row_near][:, column_near]
+                if within:
+                    near &= (rows[:, None] < columns) | ~own[columns]
+                near &= unit[rows] @ unit[columns].T >= min_cosine
+                if not near.any():
+                    continue
+                for earlier in range(block):
+                    a, b = space.sides(earlier, turned[rows])[0], space.sides(earlier, turned[columns])[1]
+                    near &= a @ b.T > space.shares[earlier]
+                links[rows] += near @ copies[columns]
+                links[columns] += copies[rows] @ near
+                for row, linked in zip(rows, near):
+                    if linked.any():
+                        _join(groups, row, columns[linked])
     return links, groups
 
 
+def _float_type(vectors: DataFrame) -> str:
+    """The shortest float that holds the components of ``vector`` exactly."""
+    return "<f4" if vectors.schema["vector"].dataType.elementType.simpleString() == "float" else "<f8"
+
+
 def _as_bytes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector``: its components as 64-bit floats, NULL for vectors that can't be compared."""
+    """``id`` and ``vector``: its components as bytes, NULL for vectors that can't be compared."""
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    kind = _float_type(rows)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for key, vector in zip(batch.column("id"), batch.column("vector")):
-                values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64) + 0.0 if vector.is_valid else np.zeros(0)
+                values = vector.values.to_numpy(zero_copy_only=False).astype(kind) + 0 if vector.is_valid else np.zeros(0)
                 usable = key.is_valid and np.isfinite(values).all() and values.any()
                 found.append(values.tobytes() if usable else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], names=["id", "vector"])
 
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     return rows.mapInArrow(packed, f"id {rows.schema['id'].dataType.simpleString()}, vector binary")
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _unit_vectors(column: pa.Array | pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The vectors of a column of bytes as rows of length 1, in double precision."""
     values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1)
+    vectors = np.frombuffer(b"".join(values), kind).reshape(len(values), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.sqrt((vectors * vectors).sum(1, keepdims=True))
 
 
 def link_near_vectors(
@@ -211,21 +237,21 @@ def link_near_vectors(
     different = (
         rows.filter("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     ).checkpoint()
-    total = different.count()
+    total, floats = different.count(), _float_type(vectors.select(F.col(vector_col).alias("vector")))
     kind = rows.schema["id"].dataType.simpleString()
     if total:
         sample = different.select("vector").sample(min(1.0, 1.1 * SAMPLE / total), seed=7).limit(SAMPLE).toArrow()
-        sample = _matrix(sample.column("vector")) if len(sample) else _matrix(different.select("vector").limit(1).toArrow()["vector"])
+        sample = _unit_vectors((sample if len(sample) else different.select("vector").limit(1).toArrow())["vector"], floats)
         space = Space(sample.shape[1], min_cosine)
-        boxes = _learn_boxes(space, space.rotated(_unit(sample)), total)
+        boxes = _learn_boxes(space, space.rotated(sample), total)
     else:
         space, boxes = Space(1, min_cosine), []
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), SLAB):
-                batch = whole.slice(at, SLAB)
-                turned = space.rotated(_unit(_matrix(batch.column("vector"))))
+            for at in range(0, len(whole), SPAN):
+                batch = whole.slice(at, SPAN)
+                turned = space.rotated(_unit_vectors(batch.column("vector"), floats))
                 mark = (turned.astype(np.int64) @ np.arange(1, 2 * turned.shape[1], 2)) * 0x9E3779B1 >> 12 & 0xFFFFFF
                 for number, (block, share, cut) in enumerate(zip(space.blocks, space.shares, boxes)):
                     row, tile, within, side, own = _dealt(*cut.reached(turned[:, block], share), cut, mark)
@@ -243,7 +269,7 @@ def link_near_vectors(
         values = [tile.column(c).to_numpy() for c in ("side", "own", "copies")]
         links, groups = _links_of_tile(
             space, tile.column("block")[0].as_py(), min_cosine, tile.column("within")[0].as_py(), *values,
-            _unit(_matrix(tile.column("vector"))),
+            _unit_vectors(tile.column("vector"), floats),
         )
         found = np.flatnonzero(links)
         ids = tile.column("id")
