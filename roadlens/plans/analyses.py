@@ -121,8 +121,8 @@ WHERE u.VEH_BODY_STYL_ID IN ('MOTORCYCLE', 'POLICE MOTORCYCLE')
 # top_makes_airbag_fatalities
 
 
-def top_makes_airbag_fatalities(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` car makes whose driver died with the airbag not deployed.
+def airbag_fatality_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Cars per make whose driver died with the airbag not deployed.
 
     Only the dead driver's own vehicle counts. Each (vehicle, make) counts
     once; a vehicle recorded under two makes counts for both.
@@ -137,12 +137,12 @@ def top_makes_airbag_fatalities(units: DataFrame, persons: DataFrame, k: int = 5
         .select(*UNIT_KEY, "VEH_MAKE_ID")
         .distinct()
     )
-    counts = (
-        matching(cars, dead_drivers, UNIT_KEY)
-        .groupBy("VEH_MAKE_ID")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    return top_k(counts, k, "occurrences", "VEH_MAKE_ID")
+    return matching(cars, dead_drivers, UNIT_KEY).groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def top_makes_airbag_fatalities(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` makes with the most cars whose driver died with the airbag not deployed."""
+    return top_k(airbag_fatality_counts(units, persons), k, "occurrences", "VEH_MAKE_ID")
 
 
 TOP_MAKES_AIRBAG_FATALITIES_SQL = f"""
@@ -217,19 +217,23 @@ HAVING count(PRSN_GNDR_ID) > 0 AND count(*) FILTER (WHERE upper(PRSN_GNDR_ID) <>
 """
 
 
-def top_state_male_only_crashes(units: DataFrame, persons: DataFrame, k: int = 1) -> DataFrame:
-    """Plate state (not licence state) with the most male-only crashes.
+def male_only_state_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Male-only crashes per plate state (not licence state).
 
     A crash with plates of two states counts for each; state ``NA`` and NULL
     are left out.
     """
     states = units.where(is_known("VEH_LIC_STATE_ID")).select("CRASH_ID", "VEH_LIC_STATE_ID").distinct()
-    counts = (
+    return (
         matching_distinct(states, male_only_crashes(persons), CRASH_KEY)
         .groupBy(F.col("VEH_LIC_STATE_ID").alias("state"))
         .agg(F.count(F.lit(1)).alias("total_accidents"))
     )
-    return top_k(counts, k, "total_accidents", "state")
+
+
+def top_state_male_only_crashes(units: DataFrame, persons: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` plate states with the most male-only crashes."""
+    return top_k(male_only_state_counts(units, persons), k, "total_accidents", "state")
 
 
 TOP_STATE_MALE_ONLY_CRASHES_SQL = f"""
@@ -290,8 +294,8 @@ LIMIT 3 OFFSET 2
 # top_ethnicity_per_body_style
 
 
-def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """For each body style, the ethnicity most frequent among people in such vehicles.
+def ethnicity_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """People per vehicle body style and ethnicity.
 
     One row per unit key (smallest body style) and per person key (smallest
     ethnicity); persons without a vehicle row drop out. Every role counts,
@@ -299,16 +303,25 @@ def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFr
     """
     styles = smallest_per_key(units, UNIT_KEY, "VEH_BODY_STYL_ID")
     people = smallest_per_key(persons, PERSON_KEY, "PRSN_ETHNICITY_ID")
-    counts = (
+    return (
         people.join(styles, UNIT_KEY, "inner")
         .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
         .agg(F.count(F.lit(1)).alias("people"))
     )
+
+
+def commonest_ethnicity(counts: DataFrame) -> DataFrame:
+    """Of :func:`ethnicity_counts`, the most frequent ethnicity of each body style."""
     return top_per_group(counts, ["VEH_BODY_STYL_ID"], "people", "PRSN_ETHNICITY_ID").select(
         "VEH_BODY_STYL_ID", F.col("PRSN_ETHNICITY_ID").alias("top_ethnic_group")
     )
 
 
+def top_ethnicity_per_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """For each body style, the ethnicity most frequent among people in such vehicles."""
+    return commonest_ethnicity(ethnicity_counts(units, persons))
+
+
 TOP_ETHNICITY_PER_BODY_STYLE_SQL = """
 WITH u AS (SELECT CRASH_ID, UNIT_NBR, min(VEH_BODY_STYL_ID) AS style FROM units GROUP BY 1, 2),
 p AS (SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, min(PRSN_ETHNICITY_ID) AS eth FROM primary_person GROUP BY 1, 2, 3),
@@ -411,10 +424,16 @@ WHERE {SQL_IS_CAR.format('VEH_BODY_STYL_ID')}
 
 
 def charged_vehicle_states(units: DataFrame, charges: DataFrame) -> DataFrame:
-    """Charged vehicles per plate state, all states (``NA`` and NULL included)."""
-    vehicles = units.select(*UNIT_KEY, "VEH_LIC_STATE_ID").distinct()
+    """Charged vehicles per plate state, all states (``NA`` and NULL included).
+
+    The different states of a unit key are gathered first, so that units move
+    once, by unit key.
+    """
+    states = F.collect_set(F.struct("VEH_LIC_STATE_ID")).alias("states")
+    vehicles = units.groupBy(*UNIT_KEY).agg(states)
     return (
-        matching(vehicles, charges, UNIT_KEY)
+        matching_distinct(vehicles, charges, UNIT_KEY)
+        .select(F.inline("states"))
         .groupBy("VEH_LIC_STATE_ID")
         .agg(F.count(F.lit(1)).alias("total_charges"))
     )
@@ -500,6 +519,16 @@ WHERE EXISTS (SELECT 1 FROM charges c
 SPEEDING_ORDER = ["VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"]
 
 
+def speeding_cars(units: DataFrame, persons: DataFrame, charges: DataFrame) -> DataFrame:
+    """Cars with a licensed driver charged with unsafe speed, one row per unit key.
+
+    The row kept is the first by body style, make, colour and state. The
+    speeding drivers are matched first: few vehicles are left to pick rows of.
+    """
+    speeding = matching(units.select(*UNIT_KEY, *SPEEDING_ORDER), licensed_speeding_drivers(persons, charges), UNIT_KEY)
+    return first_per_key(speeding, UNIT_KEY, SPEEDING_ORDER).where(is_car())
+
+
 def top_speeding_makes(
     units: DataFrame,
     persons: DataFrame,
@@ -510,15 +539,11 @@ def top_speeding_makes(
 ) -> DataFrame:
     """Top ``k`` car makes with a licensed speeding driver, a top colour and a top state.
 
-    One row per unit key (first by body style, make, colour, state), kept if a
-    car whose plate state is among the ``states`` states with most charged
-    vehicles, whose colour is among the ``colours`` commonest, and whose unit
-    key has a licensed driver charged with unsafe speed. The two top lists are
-    bounded by their k and broadcast. The speeding drivers are a semi join on
-    the unit key, done first: few vehicles are left to pick rows of.
+    Of the :func:`speeding_cars`, those whose plate state is among the ``states``
+    states with most charged vehicles and whose colour is among the ``colours``
+    commonest. The two top lists are bounded by their k and broadcast.
     """
-    speeding = matching(units.select(*UNIT_KEY, *SPEEDING_ORDER), licensed_speeding_drivers(persons, charges), UNIT_KEY)
-    cars = first_per_key(speeding, UNIT_KEY, SPEEDING_ORDER).where(is_car())
+    cars = speeding_cars(units, persons, charges)
     cars = matching_top_values(cars, top_offence_states(units, charges, states), "VEH_LIC_STATE_ID", states)
     cars = matching_top_values(cars, top_vehicle_colours(units, colours), "VEH_COLOR_ID", colours)
     counts = cars.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))

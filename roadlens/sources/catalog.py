@@ -36,12 +36,12 @@ def check_format(fmt: str) -> str:
 class TableSource:
     """Location and format of one crash table.
 
-    ``path`` may be a file, a folder of part files or a glob. Text options:
+    ``path`` may be a file, a folder of part files, a glob or a list of files. Text options:
     ``header`` and ``sep``; quotes inside quoted fields are doubled, as in
     RFC 4180 exports.
     """
 
-    path: str
+    path: str | list[str]
     format: str = "csv"
     header: bool = True
     sep: str = ","
@@ -69,7 +69,7 @@ def read_csv(spark: SparkSession, source: TableSource) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, source: TableSource) -> DataFrame:
-    return spark.read.options(**source.options).parquet(source.path)
+    return spark.read.format("parquet").options(**source.options).load(source.path)
 
 
 def read_result(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
