@@ -25,6 +25,7 @@ from roadlens.plans import derived as D
 from roadlens.plans import quality as Q
 from roadlens.plans import odds as O
 from roadlens.plans import publishing as P
+from roadlens.plans import releases as L
 from roadlens.plans import reports as R
 from roadlens.plans import steps as T
 from roadlens.plans import summaries as S
@@ -259,6 +260,12 @@ def charged_vehicle_share_by_body_style(spark: SparkSession, folder: str) -> Dat
     return S.charged_vehicle_share_by_body_style(_units(spark, folder), _charges(spark, folder))
 
 
+def deidentified_person_release(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Person records that single nobody out, stored as Parquet."""
+    released = L.deidentified_person_release(_persons(spark, folder))
+    return _stored(spark, folder, "released-persons", released, destination)
+
+
 def offences_charged_together(spark: SparkSession, folder: str) -> DataFrame:
     return U.offences_charged_together(_charges(spark, folder))
 
