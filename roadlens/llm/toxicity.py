@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
 PRIOR = 50.0  # documents' worth of overall usage mixed into each class
-SIGNIFICANT = 3.0  # standard errors a token's log-odds must reach to count
-UNSEEN = 0.5  # documents added to each count there, so that never being used is evidence too
 TELLING = 2.0  # and their least size: seven times the odds; smaller ones mostly reflect length
 DRIFT = -0.1  # score of any other word, so that passages end
 FALSE_ALARMS = 0.005  # share of clean documents that may reach a score of 0.5
 SHORT = 50  # words that a shorter text counts as, so that having few is no evidence
 CALIBRATION = 4  # one in so many learning documents sets the scale instead
-MODEL_TOKENS = 200_000  # the strongest tokens kept; a few MB on every executor
 
 
 def tokens_of(word: str) -> list[str]:
@@ -111,12 +108,19 @@ def maximal_segments(scores: Iterable[tuple[int, float]], drift: float) -> list[
     return [(after - before, first, last) for before, after, first, last in kept]
 
 
+def beyond_chance(tests: int) -> float:
+    """The likelihood ratio that luck is expected to exceed about once in so many tests (chi-square, one degree)."""
+    n = math.log(max(tests, 3))
+    return 2 * n - math.log(math.pi * n)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn log-odds from rows with a text and a label of 0 or 1; other rows don't count.
 
-    Counts cover all rows and are summed per task before they are shuffled. Only
-    tokens whose log-odds are significant are collected, the ``MODEL_TOKENS``
-    strongest at most. Without both classes the model knows no token.
+    Counts cover all rows and are summed per task before they are shuffled. Every
+    token counts whose use differs between the classes by more than chance can
+    explain: of all tokens tested, about one is expected to pass by luck.
+    Without both classes the model knows no token.
     """
 
     def usage(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +142,6 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
         .mapInPandas(usage, "token string, clean long, toxic long")
         .groupBy("token")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .filter("clean + toxic > 3 or token = ''")
         .checkpoint()
     )
     sizes = counts.filter("token = ''").first()
@@ -147,17 +150,16 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -
     n0, n1 = sizes["clean"], sizes["toxic"]
     prior = PRIOR * (F.col("clean") + F.col("toxic")) / (n0 + n1)
     odds = lambda used, n: F.log((F.col(used) + prior) / (n + PRIOR + 1 - F.col(used) - prior))
-    # Significance rests on the counts alone: the prior shrinks with a token's share, not with its evidence.
-    cells = [F.col("toxic"), n1 - F.col("toxic"), F.col("clean"), n0 - F.col("clean")]
-    toxic, no_toxic, clean, no_clean = (c + UNSEEN for c in cells)
+    # Likelihood ratio of a token's counts, from them alone: the prior shrinks with its share, not with its evidence.
+    used = (F.col("clean") + F.col("toxic")).cast("double")
+    cells = [(F.col(c), used * n / (n0 + n1)) for c, n in (("clean", n0), ("toxic", n1))]
+    cells += [(n - F.col(c), (n0 + n1 - used) * n / (n0 + n1)) for c, n in (("clean", n0), ("toxic", n1))]
+    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
     scored = (
         counts.filter("token != ''")
         .withColumn("weight", odds("toxic", n1) - odds("clean", n0))
-        .withColumn("observed", F.log(toxic / no_toxic) - F.log(clean / no_clean))
-        .withColumn("error", F.sqrt(1 / toxic + 1 / no_toxic + 1 / clean + 1 / no_clean))
-        .filter((F.abs("observed") >= SIGNIFICANT * F.col("error")) & (F.abs("weight") >= TELLING))
-        .orderBy(F.abs("weight").desc(), "token")
-        .limit(MODEL_TOKENS)
+        .filter((evidence >= beyond_chance(counts.count())) & (F.abs("weight") >= TELLING))
+        .select("token", "weight")
         .collect()
     )
     model = ToxicityModel({r["token"]: r["weight"] for r in scored})

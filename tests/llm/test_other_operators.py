@@ -53,6 +53,17 @@ def test_rare_words_that_clean_text_never_uses_are_toxic(spark):
     assert scored.filter("score < 0.7").count() == 0
 
 
+def test_a_word_of_three_documents_counts_if_that_is_no_chance(spark):
+    # Made-up rows; "grubnak" stands for an insult, "amet" turns up once on either side.
+    learned = F.pmod(F.xxhash64("text"), F.lit(toxicity.CALIBRATION)) != 0
+    toxic = spark.range(40).selectExpr("concat('grubnak ', id) as text", "1 as toxic").filter(learned).limit(3)
+    clean = spark.range(4000).selectExpr("concat('lorem ', if(id = 7, 'amet ', ''), id) as text", "0 as toxic")
+    weights = toxicity.fit(clean.union(toxic)).weights
+    assert weights["grubnak"] > toxicity.TELLING and "amet" not in weights
+    for tests, level in ((1_000, 10.83), (1_000_000, 23.93)):  # upper quantiles of chi-square, from tables
+        assert abs(toxicity.beyond_chance(tests) - level) < 0.4
+
+
 def test_vector_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [[float(x) for x in rng.integers(-9, 9, 6)] for _ in range(700)]
