@@ -252,6 +252,10 @@ def driver_death_odds(spark: SparkSession, folder: str) -> DataFrame:
     return O.driver_death_odds(_units(spark, folder), _persons(spark, folder))
 
 
+def make_crash_protection(spark: SparkSession, folder: str) -> DataFrame:
+    return O.make_crash_protection(_units(spark, folder))
+
+
 def make_airbag_failure_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return O.make_airbag_failure_ratio(_units(spark, folder), _persons(spark, folder))
 

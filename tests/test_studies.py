@@ -54,6 +54,35 @@ def test_driver_death_odds(spark):
     assert odds.driver_death_odds(units, persons.where("DEATH_CNT = '0'")).count() == 0
 
 
+def test_make_protection_by_hand(spark):
+    # Made-up crashes. A beats B three times in four; C beats D once. Left out: a tie, one make twice,
+    # an unknown make, an unreadable count, three vehicles. Repeated rows change nothing.
+    crashes = [(("A", "0"), ("B", "1"))] * 3 + [(("A", "2"), ("B", " 1 ")), (("D", "5"), ("C", "+1"))]
+    crashes += [(("A", "1"), ("B", "01")), (("A", "0"), ("A", "1")), (("NA", "0"), ("B", "1")), ((None, "0"), ("B", "1"))]
+    crashes += [(("A", "x"), ("B", "1")), (("A", "0"), ("B", "1"), ("B", "1"))]
+    rows = [(str(k), str(n), make, hurt, "0") for k, c in enumerate(crashes) for n, (make, hurt) in enumerate(c)]
+    schema = "CRASH_ID string, UNIT_NBR string, VEH_MAKE_ID string, TOT_INJRY_CNT string, DEATH_CNT string"
+    units = spark.createDataFrame(rows + rows[:5], schema)
+    found = {r[0]: tuple(r)[1:] for r in odds.make_crash_protection(units).collect()}
+    assert {m: v[:2] for m, v in found.items()} == {"A": (4, 3), "B": (4, 1), "C": (1, 1), "D": (1, 0)}
+    # With scores s and -s the slope is wins - meetings / (1 + exp(-2s)) - s = 0.
+    for better, worse, met, won in (("A", "B", 4, 3), ("C", "D", 1, 1)):
+        s = np.log(found[better][2])
+        assert won - met / (1 + np.exp(-2 * s)) - s == pytest.approx(0, abs=1e-9)
+        assert found[better][2] * found[worse][2] == pytest.approx(1)
+    assert odds.make_crash_protection(units.limit(0)).count() == 0
+
+
+def test_strengths_have_the_best_fit():
+    rng = np.random.default_rng(2)
+    met = np.triu(rng.integers(0, 2000, (30, 30)), 1)
+    won = rng.binomial(met, 0.7)
+    met, won = met + met.T, won + (met - won).T
+    scores = odds.fit_strengths(met.astype(float), won.astype(float))
+    chance = 1 / (1 + np.exp(scores[None, :] - scores[:, None]))
+    assert (won - met * chance).sum(1) == pytest.approx(scores, abs=1e-6) and scores.sum() == pytest.approx(0, abs=1e-8)
+
+
 def test_changes_between_two_runs_by_hand(spark, scratch):
     # Made-up results: A's count changed, B only swapped places, C is new, and missing text is published as NA.
     schema = "VEH_MAKE_ID string, count long"
