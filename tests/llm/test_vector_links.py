@@ -62,3 +62,14 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     assert found == [(5, 2, 5), (5, 2, 5), (7, 2, 5), (9, 0, 9)]
     assert link_near_vectors(rows).filter("vec_id is null").first().n_links == 0
     assert link_near_vectors(rows.limit(0)).count() == 0
+
+
+def test_what_is_stored_grows_with_the_vectors_and_not_with_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CHUNK", 10)
+    vectors = np.random.default_rng(5).standard_normal((400, 16))
+    rows = [(i, 1, v.astype("<f8").tobytes()) for i, v in enumerate(vectors)]
+    different = spark.createDataFrame(rows, "id long, copies long, vector binary")
+    chunks = vector_links.in_chunks(different, len(rows), "<f8").collect()
+    assert sorted(i for chunk in chunks for i in chunk.ids) == list(range(400))
+    assert sum(len(chunk.vectors) for chunk in chunks) == vectors.nbytes
+    assert max(len(chunk.ids) for chunk in chunks) <= 10
