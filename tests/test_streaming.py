@@ -93,6 +93,21 @@ def test_crash_summary_stream_equals_batch(spark, scratch):
     assert as_multiset(spark.read.parquet(target).collect()) == as_multiset(batch.collect())
 
 
+def test_crash_facts_are_kept_without_a_python_call_for_each_key(spark, scratch):
+    # Made-up records of one crash.
+    rows = {UNITS: [_unit("1", "1")], PERSONS: [_person("1", "1", "1")], CHARGES: [("1", "1", "1", "X", None)], DAMAGES: [("9", None)]}
+    for table, landed in rows.items():
+        _land(spark, table, landed, os.path.join(scratch, table))
+    read = lambda *tables: [read_stream(spark, t, os.path.join(scratch, t)) for t in tables]
+    target = lambda name: (os.path.join(scratch, name), os.path.join(scratch, name + "-checkpoint"))
+    for query in (
+        facts.start_crash_summary(*read(UNITS, PERSONS, CHARGES, DAMAGES), *target("summary")),
+        facts.start_severe_insured_crashes(*read(UNITS, DAMAGES), *target("severe")),
+    ):
+        _run(query)
+        assert {o["operatorName"] for o in query.lastProgress["stateOperators"]} == {"stateStoreSave"}
+
+
 def test_male_fatalities_and_colours_survive_restart(spark, scratch):
     persons_in, units_in = os.path.join(scratch, "p"), os.path.join(scratch, "u")
     # Made-up people: three dead males in crash 7, one of them repeated in a later file.
