@@ -4,6 +4,7 @@ from roadlens.operators.dedup import (
     ascending_nulls_last,
     first_per_key,
     first_per_key_all_columns,
+    row_digest,
     smallest_per_key,
 )
 from roadlens.operators.matching import (
@@ -36,6 +37,7 @@ __all__ = [
     "not_matching_distinct",
     "rank_slice",
     "ranking_order",
+    "row_digest",
     "smallest_per_key",
     "top_k",
     "top_per_group",

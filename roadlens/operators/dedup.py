@@ -23,6 +23,19 @@ from pyspark.sql import functions as F
 _RANK = "__rank_in_key"
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of all ``columns`` as text, NULL and empty text told apart.
+
+    Rows are equal if their digests are. Counting by these 32 bytes takes a
+    fraction of the memory and of the shuffle that whole rows take.
+    """
+    parts = []
+    for name in columns:
+        text = F.col(f"`{name}`").cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def ascending_nulls_last(columns: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in columns]
 

@@ -21,7 +21,7 @@ from roadlens.functions import (
     is_loose_driver,
     is_normalised_driver,
 )
-from roadlens.operators import first_per_key_all_columns, not_matching_distinct
+from roadlens.operators import first_per_key_all_columns, not_matching_distinct, row_digest
 from roadlens.schema import (
     CHARGES,
     CRASH_KEY,
@@ -219,7 +219,7 @@ def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for t in TABLES:
         df = tables[t]
-        counted = df.groupBy(*[_c(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+        counted = df.groupBy(row_digest(df.columns).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
         frames.append(
             counted.agg(
                 F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),

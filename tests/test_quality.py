@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from roadlens.operators import row_digest
 from roadlens.plans import quality as Q
 from roadlens.schema import REQUIRED_COLUMNS
 
@@ -84,3 +85,18 @@ def test_driver_role_audit_is_nested(spark):
     )
     got = {r.definition: (r.rows, r.person_keys) for r in Q.driver_role_audit(persons).collect()}
     assert got == {"exact": (2, 1), "normalised": (3, 2), "loose": (4, 3)}
+
+
+def test_rows_are_counted_by_digest_not_moved_whole(spark):
+    tables = _tables(spark)
+    for df in (Q.exact_duplicate_rows(tables),):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert moved and not any("VEH_COLOR_ID" in line for line in moved)
+
+
+def test_digests_tell_null_empty_and_shifted_text_apart(spark):
+    # Made-up values that would run together if they were only joined.
+    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("", "ab"), ("-", None), (None, "-"), ("1:a", "b"), ("a1:b", "")]
+    df = _frame(spark, rows * 2, ["CRASH_ID", "x"])
+    assert df.select(row_digest(df.columns).alias("d")).distinct().count() == len(rows)
