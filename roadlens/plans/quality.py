@@ -148,10 +148,10 @@ MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
 def key_conflicts(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys recorded with at least two different rows: all rows, and how many differ.
 
-    Rows are grouped on every column first (NULL equals NULL, text exact),
-    then per key; both steps combine map-side.
+    Rows are grouped on the digest of every column first (NULL equals NULL, text
+    exact), then per key; both steps combine map-side.
     """
-    variants = df.groupBy(*[_c(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    variants = df.groupBy(*keys, row_digest(df.columns).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return (
         variants.groupBy(*keys)
         .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("variants"))

@@ -89,7 +89,7 @@ def test_driver_role_audit_is_nested(spark):
 
 def test_rows_are_counted_by_digest_not_moved_whole(spark):
     tables = _tables(spark)
-    for df in (Q.exact_duplicate_rows(tables),):
+    for df in (Q.exact_duplicate_rows(tables), Q.unit_key_conflicts(tables["units"])):
         plan = df._jdf.queryExecution().executedPlan().toString()
         moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert moved and not any("VEH_COLOR_ID" in line for line in moved)
