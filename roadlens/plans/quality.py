@@ -193,8 +193,13 @@ def dedup_units(units: DataFrame) -> DataFrame:
 
 
 def dedup_persons(persons: DataFrame) -> DataFrame:
-    """One row per person key: the first comparing all columns in order, NULL last."""
-    return first_per_key_all_columns(persons, PERSON_KEY)
+    """One row per person key: the first comparing all columns in order, NULL last.
+
+    Person records take some thirty times their stored size once they are read.
+    They are dealt into parts of even size first, so that what a task sorts
+    does not depend on how much of a file it reads.
+    """
+    return first_per_key_all_columns(persons.hint("rebalance"), PERSON_KEY)
 
 
 def _dedup_sql(table: str, keys: list[str]) -> str:

@@ -100,3 +100,13 @@ def test_digests_tell_null_empty_and_shifted_text_apart(spark):
     rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("", "ab"), ("-", None), (None, "-"), ("1:a", "b"), ("a1:b", "")]
     df = _frame(spark, rows * 2, ["CRASH_ID", "x"])
     assert df.select(row_digest(df.columns).alias("d")).distinct().count() == len(rows)
+
+
+def test_persons_are_dealt_evenly_before_one_is_chosen(spark):
+    # Made-up records: one key with very many rows, in a single part.
+    persons = spark.range(0, 5000, 1, 1).selectExpr(
+        "cast(id % 3 as string) CRASH_ID", "'1' UNIT_NBR", "'1' PRSN_NBR", "if(id < 3, null, cast(10000 - id as string)) PRSN_AGE"
+    )
+    clean = Q.dedup_persons(persons)
+    assert sorted((r.CRASH_ID, r.PRSN_AGE) for r in clean.collect()) == [("0", "5002"), ("1", "5001"), ("2", "5003")]
+    assert "RebalancePartitions" in clean._jdf.queryExecution().optimizedPlan().toString()
