@@ -164,8 +164,11 @@ def refresh_report(
     if batches:
         touched = reduce(DataFrame.unionAll, [df.select("part", "CRASH_ID") for df in added.values()]).distinct().persist()
         parts = [r["part"] for r in touched.select("part").distinct().collect()]
-        # Single parts of the stored rows are read, then single crashes kept.
-        before = {t: seen(batches, t).where(F.col("part").isin(parts)).join(touched, ["part", "CRASH_ID"], "left_semi") for t in TABLES}
+        # Single parts of the stored rows are read, then single crashes kept: once, not for each analysis.
+        before = {
+            t: seen(batches, t).where(F.col("part").isin(parts)).join(touched, ["part", "CRASH_ID"], "left_semi").persist()
+            for t in TABLES
+        }
         after = {t: before[t].unionByName(added[t]) for t in TABLES}
         tables = lambda frames: CrashTables(*[frames[t].select(*REQUIRED_COLUMNS[t]) for t in TABLES])
         change = count_all(tables(after)).unionAll(count_all(tables(before)).withColumn("n", -F.col("n")))
@@ -188,5 +191,6 @@ def refresh_report(
 
     folder = kept.replace(write, inputs)
     if batches:
-        touched.unpersist()
+        for df in (touched, *before.values()):
+            df.unpersist()
     return spark.read.parquet(posixpath.join(folder, "rows"))

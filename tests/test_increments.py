@@ -43,3 +43,23 @@ def test_refreshes_equal_full_reports(spark, scratch):
 @pytest.mark.parametrize("crash, part", [("13999999", "8-139"), ("12", "2-"), ("100000", "6-1")])
 def test_parts_hold_neighbouring_crash_ids(spark, crash, part):
     assert spark.range(1).select(increments.part_of(F.lit(crash))).first()[0] == part
+
+
+def test_stored_rows_of_touched_crashes_are_read_once(spark, scratch, monkeypatch):
+    # All analyses of a refresh share these rows instead of picking them from the stored ones again.
+    sources = {t: TableSource(f"{scratch}/in/{t}", "parquet") for t in TABLES}
+    dests, counted = scratch_destinations(f"{scratch}/out"), []
+    count_all = increments.count_all
+    monkeypatch.setattr(increments, "count_all", lambda tables: counted.append(tables) or count_all(tables))
+    shared = []
+    for _ in range(2):
+        for t in TABLES:
+            load_table(spark, scale_folder("odd"), t).limit(50).write.mode("append").parquet(sources[t].path)
+        monkeypatch.setattr(
+            increments, "write_counted",
+            lambda *a: shared.append(all("InMemoryTableScan" in df._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
+            ) for df in counted[-1].by_name().values())) or 0,
+        )
+        increments.refresh_report(spark, sources, dests, f"{scratch}/state", "parquet")
+    assert len(counted) == 3 and not shared[0] and shared[-1]
