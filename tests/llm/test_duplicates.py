@@ -7,10 +7,11 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).parent))
 import numpy as np
+import pyarrow as pa
 from odd_documents import documents, none, text_by_id
 from pyspark.sql import functions as F
 
-from roadlens.llm import exact_dedup, jaccard_join, substring_dedup
+from roadlens.llm import exact_dedup, jaccard_join, packing, substring_dedup
 from roadlens.llm.components import components
 
 
@@ -102,3 +103,14 @@ def test_repeated_passages_match_brute_force(spark):
     found = substring_dedup.remove_repeated_passages(documents(spark)).collect()
     assert {(r[0], r[1], r[2], bytes(r[3])) for r in found} == expected
     assert substring_dedup.remove_repeated_passages(none(spark)).count() == 0
+
+
+def test_no_rows_need_python_workers_of_another_kind(spark, monkeypatch):
+    # Rows built from Python lists start a second set of workers on every executor, beside those of the operators.
+    given, create = [], type(spark).createDataFrame
+    docs = documents(spark).select("doc_id", "text")
+    pieces = docs.select("doc_id", F.lit(3).cast("long").alias("length"))
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: given.append(data) or create(self, data, *a, **k))
+    jaccard_join.near_duplicate_groups(docs)
+    packing.pack(pieces, 8, ["doc_id"])
+    assert all(isinstance(data, pa.Table) for data in given)
