@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from fixture_tables import CSV_BY_TABLE
 from helpers import scale_folder
 from pyspark.sql import functions as F
 
@@ -47,19 +50,21 @@ def test_parts_hold_neighbouring_crash_ids(spark, crash, part):
 
 def test_stored_rows_of_touched_crashes_are_read_once(spark, scratch, monkeypatch):
     # All analyses of a refresh share these rows instead of picking them from the stored ones again.
-    sources = {t: TableSource(f"{scratch}/in/{t}", "parquet") for t in TABLES}
-    dests, counted = scratch_destinations(f"{scratch}/out"), []
+    sources = {t: TableSource(f"{scratch}/in/{t}", "csv") for t in TABLES}
+    counted, shared = [], []
     count_all = increments.count_all
+
+    def write_counted(*_):
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in counted[-1].by_name().values()]
+        shared.append(all("InMemoryTableScan" in plan for plan in plans))
+        return 0
+
     monkeypatch.setattr(increments, "count_all", lambda tables: counted.append(tables) or count_all(tables))
-    shared = []
-    for _ in range(2):
+    monkeypatch.setattr(increments, "write_counted", write_counted)
+    for batch in (1, 2):
         for t in TABLES:
-            load_table(spark, scale_folder("odd"), t).limit(50).write.mode("append").parquet(sources[t].path)
-        monkeypatch.setattr(
-            increments, "write_counted",
-            lambda *a: shared.append(all("InMemoryTableScan" in df._jdf.queryExecution().explainString(
-                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
-            ) for df in counted[-1].by_name().values())) or 0,
-        )
-        increments.refresh_report(spark, sources, dests, f"{scratch}/state", "parquet")
+            os.makedirs(sources[t].path, exist_ok=True)
+            with open(f"{sources[t].path}/{batch}.csv", "w", encoding="utf-8") as file:
+                file.write(CSV_BY_TABLE[t])
+        increments.refresh_report(spark, sources, scratch_destinations(f"{scratch}/out"), f"{scratch}/state", "parquet")
     assert len(counted) == 3 and not shared[0] and shared[-1]
